@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homescope.operators.tokens import Segmenter
-from homescope.plans import reports
+from homescope.plans import filters, panels, publish, reports
+from homescope.session import run_dir
+from homescope.sources.report_store import ReportStore
 from homescope.tables import load
 
 
@@ -55,3 +57,61 @@ def title_keywords_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_titles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.segment_titles(_crawls(spark, folder), _segmenter(spark, folder))
+
+
+def _reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return reports.all_reports(_crawls(spark, folder), _segmenter(spark, folder))
+
+
+def panel_city_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.panel_city_volume(reports.listings_by_city(_crawls(spark, folder)))
+
+
+def panel_city_map(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.panel_city_map(reports.listings_by_city(_crawls(spark, folder)), load(spark, folder, "places"))
+
+
+def unmapped_cities(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.unmapped_cities(reports.listings_by_city(_crawls(spark, folder)), load(spark, folder, "places"))
+
+
+def panel_price_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.panel_price_matrix(reports.price_by_orientation_city(_crawls(spark, folder)))
+
+
+def panel_city_price(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.panel_city_price(reports.price_by_city(_crawls(spark, folder)))
+
+
+def panel_layout_radar(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.panel_layout_radar(reports.layout_mix(_crawls(spark, folder)))
+
+
+def panel_layout_share(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.panel_layout_share(reports.layout_mix(_crawls(spark, folder)))
+
+
+def panel_keyword_cloud(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.panel_keyword_cloud(reports.title_keywords(_crawls(spark, folder), _segmenter(spark, folder)))
+
+
+def keyword_cloud_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.keyword_cloud_weights(reports.title_keywords(_crawls(spark, folder), _segmenter(spark, folder)))
+
+
+def panel_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.panel_price_trend(reports.price_by_period_slice(_crawls(spark, folder)))
+
+
+def dashboard_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the six reports under a fresh run folder, then build the bundle from the stored tables."""
+    store = ReportStore(path=run_dir(spark, "reports"))
+    for rep, df in _reports(spark, folder).items():
+        store.write(df, publish.REPORT_TABLES[rep])
+    return publish.bundle_from_store(spark, store, load(spark, folder, "places"))
+
+
+def filtered_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The six reports behind a city and time filter; here every city and the whole span."""
+    crawls = _crawls(spark, folder)
+    return filters.filtered_reports(crawls, _segmenter(spark, folder), cities=crawls.select("city"))
