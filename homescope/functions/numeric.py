@@ -11,20 +11,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def div_round_half_away(num: Column, den: Column, scale: int = 2) -> Column:
-    """``num / den`` rounded half away from zero to ``scale`` places, as a double.
+def rounded_units(num: Column, den: Column, scale: int = 2) -> Column:
+    """``num / den`` rounded half away from zero, in units of 10**-scale, as a long.
 
-    ``num`` and ``den`` are integers or decimals; ``num * 10**scale`` must be a
-    whole number (true for sums of prices with two decimals at scale 2). A
-    zero or null divisor gives null.
+    ``num * 10**scale`` must be a whole number (true for sums of prices with
+    two decimals at scale 2). A zero or null divisor gives null.
     """
-    factor = 10**scale
-    n = (num * F.lit(factor)).cast("decimal(38,0)")
+    n = (num * F.lit(10**scale)).cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    # q = floor((2|n| + |d|) / 2|d|) is |n/d| rounded half up.
+    # floor((2|n| + |d|) / 2|d|) is |n/d| rounded half up.
     q = F.call_function("div", F.abs(n) * F.lit(2) + F.abs(d), F.nullif(F.abs(d) * F.lit(2), F.lit(0)))
-    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    return signed / F.lit(float(factor))
+    return F.when((n < 0) != (d < 0), -q).otherwise(q)
+
+
+def div_round_half_away(num: Column, den: Column, scale: int = 2) -> Column:
+    """``num / den`` rounded half away from zero to ``scale`` places, as a double."""
+    return rounded_units(num, den, scale) / F.lit(float(10**scale))
 
 
 def mean_half_away(total: Column, count: Column, scale: int = 2) -> Column:

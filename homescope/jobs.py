@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homescope.operators import current
+from homescope.operators.cleaning import write_normalized
 from homescope.operators.tokens import Segmenter
-from homescope.plans import filters, panels, publish, reports
+from homescope.plans import filters, history, market, panels, publish, quality, reports
 from homescope.session import run_dir
 from homescope.sources.report_store import ReportStore
 from homescope.tables import load
@@ -115,3 +117,123 @@ def filtered_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The six reports behind a city and time filter; here every city and the whole span."""
     crawls = _crawls(spark, folder)
     return filters.filtered_reports(crawls, _segmenter(spark, folder), cities=crawls.select("city"))
+
+
+def normalize_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the normalised table and its price quarantine under a run folder; return the table."""
+    out = run_dir(spark, "normalized")
+    write_normalized(_crawls(spark, folder), f"{out}/listings", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/listings")
+
+
+def latest_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return current.latest_listings(_crawls(spark, folder))
+
+
+def _current(spark: SparkSession, folder: str) -> DataFrame:
+    return current.current_listings(_crawls(spark, folder))
+
+
+def price_by_build_year(spark: SparkSession, folder: str) -> DataFrame:
+    return market.price_by_build_year(_current(spark, folder))
+
+
+def total_price_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return market.total_price_by_city(_current(spark, folder))
+
+
+def city_supply_share(spark: SparkSession, folder: str) -> DataFrame:
+    return market.city_supply_share(_current(spark, folder))
+
+
+def price_rollup_city_layout(spark: SparkSession, folder: str) -> DataFrame:
+    return market.price_rollup_city_layout(_current(spark, folder))
+
+
+def layout_mix_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return market.layout_mix_by_city(_current(spark, folder))
+
+
+def title_keywords_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return market.title_keywords_by_city(_current(spark, folder), _segmenter(spark, folder))
+
+
+def distinctive_keywords_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return market.distinctive_keywords_by_city(_current(spark, folder), _segmenter(spark, folder))
+
+
+def keyword_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return market.keyword_pairs(_current(spark, folder), _segmenter(spark, folder))
+
+
+def city_price_median(spark: SparkSession, folder: str) -> DataFrame:
+    return market.city_price_median(_current(spark, folder))
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return market.price_outliers(_current(spark, folder))
+
+
+def price_histogram_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return market.price_histogram_by_city(_current(spark, folder))
+
+
+def listing_price_rank_in_city(spark: SparkSession, folder: str) -> DataFrame:
+    return market.listing_price_rank_in_city(_current(spark, folder))
+
+
+def days_on_market_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    crawls = _crawls(spark, folder)
+    return history.days_on_market_by_city(crawls, current.current_listings(crawls))
+
+
+def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    return history.price_change_events(_crawls(spark, folder))
+
+
+def price_history_scd(spark: SparkSession, folder: str) -> DataFrame:
+    return history.price_history_scd(_crawls(spark, folder))
+
+
+def listing_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    return history.listing_lifecycle(_crawls(spark, folder))
+
+
+def stale_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return history.stale_listings(_crawls(spark, folder))
+
+
+def price_drop_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return history.price_drop_listings(_crawls(spark, folder))
+
+
+def weekly_city_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return history.weekly_city_price_index(_crawls(spark, folder))
+
+
+def rolling_7day_new_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rolling_7day_new_listings(_crawls(spark, folder))
+
+
+def keyword_trend_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return history.keyword_trend_weekly(_crawls(spark, folder), _segmenter(spark, folder))
+
+
+def duplicate_crawl_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_crawl_rows(_crawls(spark, folder))
+
+
+def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_quality_profile(_crawls(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrival_report(_crawls(spark, folder))
+
+
+def implied_area_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.implied_area_check(_crawls(spark, folder))
+
+
+def page_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.page_fetch_health(load(spark, folder, "listing_pages"))

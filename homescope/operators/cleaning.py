@@ -124,3 +124,9 @@ def invalid_prices(crawls: DataFrame) -> DataFrame:
         "listing_id", "site", "crawled_at", "ingested_at",
         F.col("unit_price").alias("raw_unit_price"), F.col("total_price").alias("raw_total_price"),
     )
+
+
+def write_normalized(crawls: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Store the normalised table and the quarantine of unreadable prices, replacing both."""
+    normalize_listings(crawls).write.mode("overwrite").parquet(table_path)
+    invalid_prices(crawls).write.mode("overwrite").parquet(quarantine_path)
