@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from homescope.operators import current
 from homescope.operators.cleaning import write_normalized
 from homescope.operators.tokens import Segmenter
-from homescope.plans import filters, history, market, panels, publish, quality, reports
+from homescope.plans import filters, history, market, panels, publish, quality, reports, sources_merge
+from homescope.sources import feed as feed_source
+from homescope.sources import pages as pages_source
 from homescope.session import run_dir
 from homescope.sources.report_store import ReportStore
 from homescope.tables import load
@@ -237,3 +239,38 @@ def implied_area_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     return quality.page_fetch_health(load(spark, folder, "listing_pages"))
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder, "listing_feed")
+
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder, "listing_pages")
+
+
+def ingest_json_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write parsed feed rows and the bad-line quarantine under a run folder; return the parsed table."""
+    out = run_dir(spark, "feed")
+    feed_source.ingest_json_feed(_feed(spark, folder), f"{out}/listings", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/listings")
+
+
+def extract_page_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return pages_source.extract_page_fields(_pages(spark, folder))
+
+
+def merge_sources_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge crawls and feed into a snapshot table under a run folder; return the stored snapshot."""
+    out = run_dir(spark, "snapshot")
+    merged = sources_merge.merge_sources_snapshot(_crawls(spark, folder), _feed(spark, folder))
+    merged.write.mode("overwrite").parquet(out)
+    return sources_merge.snapshot_columns(spark.read.parquet(out))
+
+
+def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return sources_merge.source_coverage(_crawls(spark, folder), _feed(spark, folder), _pages(spark, folder))
+
+
+def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return sources_merge.reconcile_sources(_crawls(spark, folder), _feed(spark, folder), _pages(spark, folder))
