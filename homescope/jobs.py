@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from homescope.operators import current
 from homescope.operators.cleaning import write_normalized
 from homescope.operators.tokens import Segmenter
-from homescope.plans import filters, history, market, panels, publish, quality, reports, sources_merge
+from homescope.plans import approx, dedup, filters, history, market, models, panels, publish, quality, reports, sources_merge
 from homescope.sources import feed as feed_source
 from homescope.sources import pages as pages_source
-from homescope.session import run_dir
+from homescope.session import run_dir, work_dir
 from homescope.sources.report_store import ReportStore
 from homescope.tables import load
 
@@ -274,3 +274,33 @@ def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
     return sources_merge.reconcile_sources(_crawls(spark, folder), _feed(spark, folder), _pages(spark, folder))
+
+
+def city_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.city_price_quantiles_approx(_current(spark, folder))
+
+
+def approx_distinct_listings_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_listings_by_city(_crawls(spark, folder))
+
+
+def approx_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_keywords(_crawls(spark, folder), _segmenter(spark, folder))
+
+
+def stratified_sample_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.stratified_sample_by_city(_crawls(spark, folder))
+
+
+def near_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
+    return dedup.near_duplicate_clusters(_current(spark, folder), _segmenter(spark, folder))
+
+
+def kmeans_city_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.kmeans_city_segments(_current(spark, folder))
+
+
+def price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the price model, store it under a run folder, and score the held-out listings."""
+    return models.price_model(_current(spark, folder), run_dir(spark, "price-model"))
