@@ -304,3 +304,7 @@ def kmeans_city_segments(spark: SparkSession, folder: str) -> DataFrame:
 def price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the price model, store it under a run folder, and score the held-out listings."""
     return models.price_model(_current(spark, folder), run_dir(spark, "price-model"))
+
+
+def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.feed_file_audit(_feed(spark, folder))

@@ -94,3 +94,24 @@ def page_fetch_health(pages: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def feed_file_audit(feed: DataFrame) -> DataFrame:
+    """Per export file: stored, distinct, repeated, missing and bad lines, and the receive span."""
+    v = F.try_parse_json(F.col("line"))
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    agg = feed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("stored_lines"),
+        F.count_distinct("line_no").alias("distinct_lines"),
+        F.max("line_no").cast("int").alias("max_line_no"),
+        F.count_if(~is_object).alias("bad_lines"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+    return agg.select(
+        "file_name", "stored_lines", "distinct_lines",
+        (F.col("stored_lines") - F.col("distinct_lines")).alias("repeated_lines"),
+        "max_line_no",
+        (F.col("max_line_no") - F.col("distinct_lines")).cast("bigint").alias("missing_lines"),
+        "bad_lines", "first_received", "last_received",
+    )
