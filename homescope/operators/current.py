@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homescope.operators.cleaning import normalized_fields
 from homescope.schema import CRAWL_COLUMNS, TIE_BREAK_COLUMNS
 
 
-def recency_order() -> list:
-    """Newest first: latest crawled_at, then latest ingested_at, then smallest raw fields (null first)."""
-    return [F.col("crawled_at").desc(), F.col("ingested_at").desc()] + [
-        F.col(c).asc_nulls_first() for c in TIE_BREAK_COLUMNS
-    ]
+def recency_key() -> Column:
+    """A struct whose minimum is the newest crawl of a listing.
+
+    Latest crawled_at, then latest ingested_at (both negated), then the
+    smallest raw fields with null first (struct ordering puts null first).
+    The times are appended so the chosen row can be rebuilt from the key.
+    """
+    return F.struct(
+        (-F.unix_micros("crawled_at")).alias("_c"),
+        (-F.unix_micros("ingested_at")).alias("_i"),
+        *[F.col(c) for c in TIE_BREAK_COLUMNS],
+        F.col("crawled_at"),
+        F.col("ingested_at"),
+    )
 
 
 def latest_listings(crawls: DataFrame, with_count: bool = True) -> DataFrame:
-    """One row per listing_id: its newest crawl, all raw columns unchanged.
+    """One row per listing_id: its newest crawl, all raw columns unchanged, and ``crawl_count``.
 
-    ``crawl_count`` is the number of crawl rows of the listing. The choice is a
-    ``row_number`` over a hash partitioning by listing_id; without the count,
-    Spark inserts a partial per-partition group limit before the shuffle, so
-    only one row per listing and input partition is exchanged.
+    A grouped minimum of ``recency_key`` rather than a window: partial
+    aggregation keeps one candidate per listing and map task before the
+    shuffle, so a listing crawled very often is combined where it is read.
     """
-    w = Window.partitionBy("listing_id").orderBy(*recency_order())
-    ranked = crawls.select(*CRAWL_COLUMNS).withColumn("_rn", F.row_number().over(w))
+    aggs = [F.min(recency_key()).alias("r")]
     if with_count:
-        counted = ranked.withColumn("crawl_count", F.count(F.lit(1)).over(Window.partitionBy("listing_id")))
-        return counted.filter(F.col("_rn") == 1).drop("_rn")
-    return ranked.filter(F.col("_rn") == 1).drop("_rn")
+        aggs.append(F.count(F.lit(1)).alias("crawl_count"))
+    per = crawls.groupBy("listing_id").agg(*aggs)
+    cols = ["listing_id", *[F.col(f"r.{c}").alias(c) for c in CRAWL_COLUMNS if c != "listing_id"]]
+    return per.select(*cols, *(["crawl_count"] if with_count else []))
 
 
 def current_listings(crawls: DataFrame) -> DataFrame:

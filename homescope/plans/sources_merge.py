@@ -29,12 +29,17 @@ def merge_candidates(crawls: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def newest_per_listing(candidates: DataFrame) -> DataFrame:
-    """The newest candidate per listing: latest crawl time, crawl before feed, latest arrival, smallest fields."""
-    order = [F.col("crawled_at").desc(), F.col("_src").asc(), F.col("_tb").desc()] + [
-        F.col(c).asc_nulls_first() for c in MERGED_FIELDS
-    ]
-    w = Window.partitionBy("listing_id").orderBy(*order)
-    return candidates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    """The newest candidate per listing: latest crawl time, crawl before feed, latest arrival, smallest fields.
+
+    A grouped minimum over a struct ordered like that (times negated), so
+    candidates are combined map-side before the shuffle.
+    """
+    key = F.struct(
+        (-F.unix_micros("crawled_at")).alias("_k1"), F.col("_src"), (-F.col("_tb")).alias("_k3"),
+        *[F.col(c) for c in MERGED_FIELDS], F.col("source"), F.col("crawled_at"), F.col("_tb"),
+    )
+    best = candidates.groupBy("listing_id").agg(F.min(key).alias("r"))
+    return best.select("listing_id", "r.source", "r.crawled_at", "r._src", "r._tb", *[f"r.{c}" for c in MERGED_FIELDS])
 
 
 def merge_sources_snapshot(crawls: DataFrame, feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ smallest line_id is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -65,8 +65,14 @@ def _text_or_number(v: Column, key: str) -> Column:
 
 
 def _first_delivery(feed: DataFrame) -> DataFrame:
-    w = Window.partitionBy("file_name", "line_no").orderBy("line_id")
-    return feed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    """The delivery with the smallest line_id of each (file_name, line_no).
+
+    A grouped minimum combines repeated deliveries map-side, so a file
+    delivered many times does not gather its copies in one task.
+    """
+    rest = [c for c in feed.columns if c not in ("file_name", "line_no", "line_id")]
+    first = feed.groupBy("file_name", "line_no").agg(F.min(F.struct("line_id", *rest)).alias("r"))
+    return first.select("r.line_id", "file_name", "line_no", *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
 def judged_lines(feed: DataFrame, dedupe: bool = True) -> DataFrame:
