@@ -31,25 +31,32 @@ def drop_incomplete(df: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> Da
     return df.filter(cond)
 
 
+def _drop_suffix(t: Column, suffix: str) -> Column:
+    return F.when(t.endswith(suffix), t.substr(F.lit(1), F.length(t) - len(suffix))).otherwise(t)
+
+
+def _drop_prefix(t: Column, prefix: str) -> Column:
+    return F.when(t.startswith(prefix), t.substr(F.lit(len(prefix) + 1), F.length(t))).otherwise(t)
+
+
 def norm_city(c: Column) -> Column:
     """Trimmed city with one trailing '市' removed; empty gives null."""
-    t = blank_to_null(c)
-    t = F.when(t.endswith("市"), t.substr(F.lit(1), F.length(t) - 1)).otherwise(t)
+    t = _drop_suffix(blank_to_null(c), "市")
     return F.when(t != "", t)
 
 
 def norm_layout(c: Column) -> Column:
-    """Trimmed layout; 'N室...' with N in 1-7 becomes the numeral N plus '居'."""
+    """Trimmed layout; 'N室...' with N in 1-7 becomes the numeral N plus '居' ('3室2厅' gives '三居')."""
     t = blank_to_null(c)
-    digit = F.regexp_extract(t, r"^([1-7])室", 1)
-    numeral = F.element_at(F.array(*[F.lit(n) for n in BEDROOM_NUMERALS]), F.when(digit != "", digit.cast("int")))
-    return F.when(digit != "", F.concat(numeral, F.lit("居"))).otherwise(t)
+    first = t.substr(1, 1)
+    rooms = (t.substr(2, 1) == "室") & first.isin(*"1234567")
+    numeral = F.element_at(F.array(*[F.lit(n) for n in BEDROOM_NUMERALS]), first.try_cast("int"))
+    return F.when(rooms, F.concat(numeral, F.lit("居"))).otherwise(t)
 
 
 def norm_orientation(c: Column) -> Column:
     """Trimmed orientation without a leading '朝'; '暂无' gives null."""
-    t = blank_to_null(c)
-    t = F.when(t.startswith("朝"), t.substr(F.lit(2), F.length(t))).otherwise(t)
+    t = _drop_prefix(blank_to_null(c), "朝")
     return F.when((t != "") & (t != UNAVAILABLE), t)
 
 
@@ -59,63 +66,86 @@ def build_year(c: Column) -> Column:
     return F.when(y != "", y.cast("int"))
 
 
-def _price_text(c: Column) -> Column:
-    t = F.translate(strip_ws(c), FULLWIDTH, ASCII_DIGITS)
-    t = F.regexp_replace(t, "元/㎡$", "")
-    return F.regexp_replace(t, ",", "")
+def folded_price_text(trimmed: Column) -> Column:
+    """Trimmed unit price text with full-width digits made ASCII, '元/㎡' and commas removed."""
+    return F.replace(_drop_suffix(F.translate(trimmed, FULLWIDTH, ASCII_DIGITS), "元/㎡"), F.lit(","), F.lit(""))
+
+
+def positive_decimal(text: Column) -> Column:
+    """A plain unsigned decimal above 0, else null."""
+    v = F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.try_cast(PRICE_TYPE))
+    return F.when(v > 0, v)
 
 
 def norm_unit_price(c: Column) -> Column:
     """Unit price in yuan per m²: a plain decimal above 0 after folding, else null."""
-    t = _price_text(c)
-    v = F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t.try_cast(PRICE_TYPE))
-    return F.when(v > 0, v)
+    return positive_decimal(folded_price_text(strip_ws(c)))
 
 
-def price_status(c: Column) -> Column:
-    """'missing', 'negotiable', 'unavailable', 'ok' or 'invalid'."""
-    t = strip_ws(c)
+def status_of(raw: Column, trimmed: Column, value: Column) -> Column:
+    """'missing', 'negotiable', 'unavailable', 'ok' or 'invalid' for a unit price."""
     return (
-        F.when(c.isNull() | (t == ""), F.lit("missing"))
-        .when(t == NEGOTIABLE, F.lit("negotiable"))
-        .when(t == UNAVAILABLE, F.lit("unavailable"))
-        .when(norm_unit_price(c).isNotNull(), F.lit("ok"))
+        F.when(raw.isNull() | (trimmed == ""), F.lit("missing"))
+        .when(trimmed == NEGOTIABLE, F.lit("negotiable"))
+        .when(trimmed == UNAVAILABLE, F.lit("unavailable"))
+        .when(value.isNotNull(), F.lit("ok"))
         .otherwise(F.lit("invalid"))
     )
 
 
+def price_status(c: Column) -> Column:
+    """Status of a raw unit price text (see ``status_of``)."""
+    return status_of(c, strip_ws(c), norm_unit_price(c))
+
+
 def norm_total_price(c: Column) -> Column:
     """Total price in yuan: leading '约' dropped, 'X万' is X × 10000, a plain number is yuan."""
-    t = strip_ws(c)
-    t = F.when(t.startswith("约"), t.substr(F.lit(2), F.length(t))).otherwise(t)
-    wan = F.regexp_extract(t, r"^([0-9]+(\.[0-9]+)?)万$", 1)
-    plain = F.when(t.rlike(r"^[0-9]+(\.[0-9]+)?$"), t)
-    return (
-        F.when(wan != "", (wan.try_cast("decimal(20,4)") * F.lit(10000)).try_cast(PRICE_TYPE))
-        .otherwise(plain.try_cast(PRICE_TYPE))
+    t = _drop_prefix(strip_ws(c), "约")
+    wan = t.endswith("万")
+    num = F.when(wan, t.substr(F.lit(1), F.length(t) - 1)).otherwise(t)
+    ok = num.rlike(r"^[0-9]+(\.[0-9]+)?$")
+    return F.when(ok & wan, (num.try_cast("decimal(20,4)") * F.lit(10000)).try_cast(PRICE_TYPE)).when(
+        ok, num.try_cast(PRICE_TYPE)
     )
 
 
-def normalized_fields(prefix: str = "") -> list[Column]:
-    """Normalised listing field columns computed from the raw text columns."""
-    def c(name: str) -> Column:
-        return F.col(prefix + name)
+NORMALIZED = ("city", "layout", "orientation", "build_year", "unit_price", "price_status", "total_price", "title")
+
 
-    return [
-        norm_city(c("city")).alias("city"),
-        norm_layout(c("layout")).alias("layout"),
-        norm_orientation(c("orientation")).alias("orientation"),
-        build_year(c("build_period")).alias("build_year"),
-        norm_unit_price(c("unit_price")).alias("unit_price"),
-        price_status(c("unit_price")).alias("price_status"),
-        norm_total_price(c("total_price")).alias("total_price"),
-        blank_to_null(c("title")).alias("title"),
-    ]
+def with_normalized(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus the normalised listing fields, from the raw text columns of ``df``.
+
+    Three projections: trimmed text first, then the folded price and its
+    value, then the status. Each intermediate is computed once per row
+    (Spark does not inline a costly expression used twice), instead of once
+    per CASE branch that needs it.
+    """
+    keep = list(keep)
+    stage1 = df.select(
+        *keep,
+        norm_city(F.col("city")).alias("city"),
+        norm_layout(F.col("layout")).alias("layout"),
+        norm_orientation(F.col("orientation")).alias("orientation"),
+        build_year(F.col("build_period")).alias("build_year"),
+        F.col("unit_price").isNull().alias("_u_null"),
+        strip_ws(F.col("unit_price")).alias("_u"),
+        norm_total_price(F.col("total_price")).alias("total_price"),
+        blank_to_null(F.col("title")).alias("title"),
+    )
+    stage2 = stage1.withColumn("unit_price", positive_decimal(folded_price_text(F.col("_u"))))
+    status = (
+        F.when(F.col("_u_null") | (F.col("_u") == ""), F.lit("missing"))
+        .when(F.col("_u") == NEGOTIABLE, F.lit("negotiable"))
+        .when(F.col("_u") == UNAVAILABLE, F.lit("unavailable"))
+        .when(F.col("unit_price").isNotNull(), F.lit("ok"))
+        .otherwise(F.lit("invalid"))
+    )
+    return stage2.select(*keep, *[status.alias(c) if c == "price_status" else F.col(c) for c in NORMALIZED])
 
 
 def normalize_listings(crawls: DataFrame) -> DataFrame:
     """Typed, trimmed listing rows, one per raw crawl row (repeats kept)."""
-    return crawls.select("listing_id", "site", "crawled_at", "ingested_at", *normalized_fields())
+    return with_normalized(crawls, ["listing_id", "site", "crawled_at", "ingested_at"])
 
 
 def invalid_prices(crawls: DataFrame) -> DataFrame:

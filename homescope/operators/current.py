@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homescope.operators.cleaning import normalized_fields
+from homescope.operators.cleaning import with_normalized
 from homescope.schema import CRAWL_COLUMNS, TIE_BREAK_COLUMNS
 
 
@@ -43,4 +43,4 @@ def latest_listings(crawls: DataFrame, with_count: bool = True) -> DataFrame:
 def current_listings(crawls: DataFrame) -> DataFrame:
     """The newest crawl of each listing, normalised (see ``normalize_listings``)."""
     latest = latest_listings(crawls, with_count=False)
-    return latest.select("listing_id", "site", "crawled_at", "ingested_at", *normalized_fields())
+    return with_normalized(latest, ["listing_id", "site", "crawled_at", "ingested_at"])

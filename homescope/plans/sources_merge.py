@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homescope.operators.cleaning import normalized_fields
+from homescope.operators.cleaning import with_normalized
 from homescope.operators.current import current_listings
 from homescope.sources.feed import parse_feed
 from homescope.sources.pages import extract_page_fields
@@ -16,13 +16,15 @@ COMPARED_FIELDS = ("city", "layout", "orientation", "build_year", "unit_price")
 
 def merge_candidates(crawls: DataFrame, feed: DataFrame) -> DataFrame:
     """Every crawl row and every parsed feed row with a crawl time, normalised, with ordering keys."""
-    crawl = crawls.select(
-        "listing_id", F.lit("crawl").alias("source"), "crawled_at", F.lit(0).alias("_src"),
-        F.unix_micros("ingested_at").alias("_tb"), *normalized_fields(),
+    crawl = with_normalized(
+        crawls.withColumn("source", F.lit("crawl")).withColumn("_src", F.lit(0))
+        .withColumn("_tb", F.unix_micros("ingested_at")),
+        ["listing_id", "source", "crawled_at", "_src", "_tb"],
     )
-    fed = parse_feed(feed).filter(F.col("crawled_at").isNotNull()).select(
-        "listing_id", F.lit("feed").alias("source"), "crawled_at", F.lit(1).alias("_src"),
-        F.col("line_id").alias("_tb"), *normalized_fields(),
+    fed = with_normalized(
+        parse_feed(feed).filter(F.col("crawled_at").isNotNull()).withColumn("source", F.lit("feed"))
+        .withColumn("_src", F.lit(1)).withColumn("_tb", F.col("line_id")),
+        ["listing_id", "source", "crawled_at", "_src", "_tb"],
     )
     cols = ["listing_id", "source", "crawled_at", "_src", "_tb", *MERGED_FIELDS]
     return crawl.select(*cols).unionByName(fed.select(*cols))
@@ -86,9 +88,7 @@ def _as_text(c: Column, field: str) -> Column:
 def reconcile_sources(crawls: DataFrame, feed: DataFrame, pages: DataFrame) -> DataFrame:
     """Fields where the feed or the detail page disagrees with the newest crawl of a listing."""
     base = current_listings(crawls).select("listing_id", *[F.col(f).alias(f"c_{f}") for f in COMPARED_FIELDS])
-    fed = parse_feed(feed).filter(F.col("listing_id").isNotNull()).select(
-        "listing_id", "crawled_at", "line_id", *normalized_fields()
-    )
+    fed = with_normalized(parse_feed(feed).filter(F.col("listing_id").isNotNull()), ["listing_id", "crawled_at", "line_id"])
     fw = Window.partitionBy("listing_id").orderBy(F.col("crawled_at").desc_nulls_last(), F.col("line_id").desc())
     fed = fed.withColumn("_rn", F.row_number().over(fw)).filter("_rn = 1").select(
         "listing_id", F.lit("feed").alias("source"), *[F.col(f).alias(f"o_{f}") for f in COMPARED_FIELDS]
