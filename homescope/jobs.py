@@ -110,8 +110,7 @@ def panel_price_trend(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Store the six reports under a fresh run folder, then build the bundle from the stored tables."""
     store = ReportStore(path=run_dir(spark, "reports"))
-    for rep, df in _reports(spark, folder).items():
-        store.write(df, publish.REPORT_TABLES[rep])
+    publish.store_reports(_crawls(spark, folder), _segmenter(spark, folder), store)
     return publish.bundle_from_store(spark, store, load(spark, folder, "places"))
 
 

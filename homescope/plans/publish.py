@@ -113,6 +113,18 @@ def bundle_from_store(
     return P.dashboard_bundle(panels, {p: flags[r] for p, r in uses.items()})
 
 
+def store_reports(rows: DataFrame, seg: Segmenter, store: ReportStore, complete: bool = False) -> None:
+    """Compute the six reports from one scan (the keyed aggregate, persisted) and store them."""
+    from homescope.operators.cleaning import drop_incomplete
+
+    agg = report_aggregates(rows if complete else drop_incomplete(rows), seg).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for rep, df in reports_from_aggregates(agg).items():
+            store.write(df, REPORT_TABLES[rep])
+    finally:
+        agg.unpersist()
+
+
 def publish_all_reports(
     spark: SparkSession, csv_path: str, words: DataFrame, places: DataFrame, store: ReportStore
 ) -> DataFrame:
@@ -121,13 +133,7 @@ def publish_all_reports(
     The CSV is scanned once into the keyed aggregate, which is persisted; it is
     bounded by the number of distinct report keys, not by the input size.
     """
-    rows = read_complete_csv(spark, csv_path)
-    agg = report_aggregates(rows, Segmenter.from_table(words)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for rep, df in reports_from_aggregates(agg).items():
-            store.write(df, REPORT_TABLES[rep])
-    finally:
-        agg.unpersist()
+    store_reports(read_complete_csv(spark, csv_path), Segmenter.from_table(words), store, complete=True)
     store.write(bundle_from_store(spark, store, places), BUNDLE_TABLE)
     manifest = None
     for table in list(REPORT_TABLES.values()) + [BUNDLE_TABLE]:

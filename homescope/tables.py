@@ -15,6 +15,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The named table of a data folder."""
-    return spark.read.parquet(table_path(folder, name))
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread an under-split input over the session's cores.
+
+    A scan gets one task per file split (for Parquet, per row group). A table
+    stored as a handful of row groups would leave most cores idle during the
+    per-row work (segmentation, parsing, regular expressions), so when it has
+    fewer than half as many splits as the session's default parallelism its
+    rows are redistributed round-robin. Large inputs already have many splits
+    and are left as they are, so no shuffle is added at scale.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < target:
+        return df.repartition(target)
+    return df
+
+
+def load(spark: SparkSession, folder: str, name: str, even: bool = True) -> DataFrame:
+    """The named table of a data folder, spread over the cores when it is under-split."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df, spark) if even and name not in ("places", "segment_words") else df
