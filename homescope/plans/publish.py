@@ -16,6 +16,7 @@ from homescope.operators.tokens import Segmenter
 from homescope.plans import panels as P
 from homescope.plans import reports as R
 from homescope.plans.report_aggregates import report_aggregates, reports_from_aggregates
+from homescope.sources.console import preview as show
 from homescope.sources.listing_csv import read_listing_csv
 from homescope.sources.report_store import ReportStore
 
@@ -64,7 +65,7 @@ def publish_title_keywords(
     name = REPORT_TABLES["title_keywords"]
     store.write(R.title_keywords(rows, Segmenter.from_table(words), complete=True), name)
     stored = store.read(spark, name)
-    stored.orderBy(F.col("total").desc(), F.col("word").asc()).show(preview, truncate=False)
+    show(store.read(spark, name, order_by=[F.col("total").desc(), F.col("word").asc()]), preview)
     return stored
 
 

@@ -55,8 +55,20 @@ class ReportStore:
         else:
             out.write.mode(mode).parquet(self._table_path(name))
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The stored table ``name``; raises ``MissingReport`` when it does not exist."""
+    def read(self, spark: SparkSession, name: str, columns=None, order_by=None) -> DataFrame:
+        """The stored table ``name``; raises ``MissingReport`` when it does not exist.
+
+        ``columns`` selects columns and ``order_by`` sorts (a table has no order
+        of its own, so readers that need one ask for it).
+        """
+        df = self._read(spark, name)
+        if columns:
+            df = df.select(*columns)
+        if order_by:
+            df = df.orderBy(*([order_by] if isinstance(order_by, str) else order_by))
+        return df
+
+    def _read(self, spark: SparkSession, name: str) -> DataFrame:
         try:
             if self.url:
                 opts = dict(self.properties)

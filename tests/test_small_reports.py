@@ -160,3 +160,20 @@ def test_repartitioning_changes_no_report(crawls, seg):
     b = reports.all_reports(crawls.repartition(7, F.rand(3)), seg)
     for name in a:
         assert sorted(rows(a[name]), key=str) == sorted(rows(b[name]), key=str), name
+
+
+def test_share_total_and_series_helpers(spark):
+    from homescope.operators.aggregates import grand_total, to_series, with_share
+    df = spark.createDataFrame([("a", 1, 2), ("b", 3, 1)], "k string, v bigint, pos int")
+    assert grand_total(df, "v").first()[0] == 4
+    assert grand_total(df.limit(0), "v").first()[0] == 0
+    assert sorted((r.k, r.pct) for r in with_share(df, "v").collect()) == [("a", 25.0), ("b", 75.0)]
+    assert [(x.k, x.v) for x in to_series(df, "pos", "k", "v").first().series] == [("b", 3), ("a", 1)]
+
+
+def test_report_store_reads_sorted_columns(spark, crawls, scratch_dir):
+    from homescope.sources.report_store import ReportStore
+    store = ReportStore(path=scratch_dir)
+    store.write(reports.listings_by_city(crawls), "city_counts")
+    got = store.read(spark, "city_counts", columns=["city"], order_by="city").collect()
+    assert [r.city for r in got] == ["北海", "南宁", "广州", "柳州", "桂林"]
