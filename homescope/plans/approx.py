@@ -38,7 +38,7 @@ def approx_top_keywords(crawls: DataFrame, seg: Segmenter, k: int = 50, tracked:
     ``approx_top_k`` keeps at most ``tracked`` counters per partial
     aggregate and merges them, so memory is bounded whatever the input size.
     """
-    words = crawls.select(F.explode(seg.keywords("title")).alias("word"))
+    words = seg.attach(crawls.select("title"), "title", "_kw").select(F.explode("_kw").alias("word"))
     top = words.agg(F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(tracked)).alias("t"))
     return top.select(F.explode("t").alias("e")).select(
         F.col("e.item").alias("word"), F.col("e.count").cast("bigint").alias("total_estimate")

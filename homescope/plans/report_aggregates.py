@@ -37,10 +37,11 @@ ALL_KINDS = ("city", "orientation_city", "layout", "build_period", "word")
 def keyed_records(complete_rows: DataFrame, seg: Segmenter | None, kinds=ALL_KINDS) -> DataFrame:
     """One record per (row, report key) and per kept title word occurrence."""
     price = plain_decimal(F.col("unit_price"))
-    words = seg.keywords("title") if seg is not None and "word" in kinds else F.array().cast("array<string>")
-    base = complete_rows.select(
-        "city", "orientation", "layout", "build_period", price.alias("p"), words.alias("words")
-    )
+    base = complete_rows.select("city", "orientation", "layout", "build_period", price.alias("p"), "title")
+    if seg is not None and "word" in kinds:
+        base = seg.attach(base, "title", "words")
+    else:
+        base = base.withColumn("words", F.array().cast("array<string>"))
     null = F.lit(None).cast("string")
     nullp = F.lit(None).cast(PRICE_TYPE)
     recs = {

@@ -93,7 +93,9 @@ def title_keywords_preview(crawls: DataFrame, seg: Segmenter, n: int = 20, show:
 
 def segment_titles(crawls: DataFrame, seg: Segmenter) -> DataFrame:
     """Each row's kept title tokens, in order with repeats (null title gives [])."""
-    return crawls.select("listing_id", "crawled_at", seg.keywords("title").alias("tokens"))
+    return seg.attach(crawls.select("listing_id", "crawled_at", "title"), "title", "tokens").select(
+        "listing_id", "crawled_at", "tokens"
+    )
 
 
 def all_reports(crawls: DataFrame, seg: Segmenter, complete: bool = False) -> dict[str, DataFrame]:

@@ -39,13 +39,18 @@ def test_longer_stop_word_is_dropped(spark):
     assert df.select(seg.keywords("t").alias("k")).first().k == ["南北"]
 
 
-def test_word_list_above_bound_is_refused(spark):
+def test_word_list_above_bound_is_segmented_by_join(spark):
     words = spark.createDataFrame([(w,) for w in SMALL_WORDS], "word string")
+    seg = Segmenter.from_table(words, max_words=3)
+    assert seg.uses_join and seg.pattern is None
     try:
-        Segmenter.from_table(words, max_words=3)
+        seg.keywords("t")
     except DictionaryTooLarge:
-        return
-    raise AssertionError("expected DictionaryTooLarge")
+        pass
+    else:
+        raise AssertionError("a join segmenter has no column expression")
+    df = spark.createDataFrame([("南北 通透 学区 房",)], "t string")
+    assert seg.attach(df, "t", "k").first().k == ["南北", "通透", "学区"]
 
 
 def test_pattern_escapes_symbols(spark):
@@ -78,3 +83,28 @@ def test_segment_titles_law_on_data(spark):
     seg = Segmenter.from_table(load(spark, folder, "segment_words"))
     bad = crawls.filter(F.col("title").isNotNull()).filter(F.array_join(seg.tokens("title"), "") != F.col("title")).count()
     assert bad == 0
+
+
+def test_join_segmenter_equals_pattern_segmenter(spark):
+    import os
+
+    from homescope.plans import reports
+    from homescope.tables import load
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    crawls = load(spark, folder, "listing_crawls")
+    words = load(spark, folder, "segment_words")
+    by_pattern = Segmenter.from_table(words)
+    by_join = Segmenter.from_table(words, max_words=10)
+    assert by_join.uses_join and not by_pattern.uses_join
+    extra = spark.createDataFrame([(1, None, "南北通透学区房近地铁的精装修"), (2, None, ""), (3, None, None)],
+                                  "listing_id long, crawled_at timestamp, title string")
+    rows = crawls.select("listing_id", "crawled_at", "title").unionByName(extra)
+
+    def tokens(seg, kept):
+        out = seg.attach(rows, "title", "t", kept=kept).select("listing_id", "title", "t")
+        return sorted((r.listing_id, r.title or "", tuple(r.t)) for r in out.collect())
+
+    assert tokens(by_join, False) == tokens(by_pattern, False)
+    assert tokens(by_join, True) == tokens(by_pattern, True)
+    assert sorted(map(tuple, reports.title_keywords(crawls, by_join).collect())) == sorted(
+        map(tuple, reports.title_keywords(crawls, by_pattern).collect()))
