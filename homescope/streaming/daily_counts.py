@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from homescope.session import work_dir
 from homescope.functions.timecols import utc_date
 from homescope.operators.cleaning import norm_city
 
@@ -36,6 +37,7 @@ def start_daily_city_counts(
     stream: DataFrame, output: str, keys_table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Maintain ``output`` (day, city, crawls, listings) from a crawl stream."""
+    work_dir(stream.sparkSession)
     keyed = stream.select(utc_date("crawled_at").alias("day"), norm_city(F.col("city")).alias("city"), "listing_id")
     state = keyed.groupBy("day", "city", "listing_id").agg(F.count(F.lit(1)).alias("n"))
 

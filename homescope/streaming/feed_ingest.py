@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from homescope.session import work_dir
 from homescope.sources.feed import PARSED_COLUMNS, judged_lines
 
 def _feed_day() -> F.Column:
@@ -36,6 +37,7 @@ def start_feed_ingest(
     stream: DataFrame, table: str, quarantine: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append parsed rows to ``table`` and bad lines to ``quarantine``, each line once."""
+    work_dir(stream.sparkSession)
 
     def append(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession

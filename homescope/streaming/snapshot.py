@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from homescope.session import work_dir
 from homescope.schema import CRAWL_COLUMNS, TIE_BREAK_COLUMNS
 
 BUCKETS = 64
@@ -40,6 +41,7 @@ def start_snapshot_upsert(
     stream: DataFrame, table: str, checkpoint: str, buckets: int = BUCKETS, available_now: bool = True
 ) -> StreamingQuery:
     """Maintain ``table`` (raw crawl columns, one row per listing) from a crawl stream."""
+    work_dir(stream.sparkSession)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
