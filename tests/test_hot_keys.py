@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from homescope.plans import history
 from homescope.schema import CRAWL_SCHEMA
 
@@ -61,3 +63,20 @@ def test_change_events_and_intervals_of_a_hot_listing(spark):
     )
     assert got_events == want_events and len(want_events) > 50
     assert got_runs == want_runs
+
+
+def test_near_duplicates_with_a_large_group_of_copies(spark):
+    from homescope.operators.tokens import Segmenter
+    from homescope.plans import dedup
+    seg = Segmenter(["南北", "通透", "学区", "地铁", "精装修", "花园", "江景"])
+    rows = [(1000 + i, "c", "三居", "南", 2005, 10000.0, "南北通透学区地铁精装修") for i in range(300)]
+    rows += [(2000, "c", "三居", "南", 2005, 10150.0, "南北通透学区地铁精装修"),   # price within 2%: joins the copies
+             (2001, "c", "三居", "南", 2005, 10300.0, "南北通透学区地铁精装修"),   # 3% from the copies, 1.5% from 2000
+             (2002, "c", "三居", "南", 2005, 10000.0, "花园江景"),               # different words
+             (2003, "d", "三居", "南", 2005, 10000.0, "南北通透学区地铁精装修"),   # other city
+             (2004, "d", "三居", "南", 2005, 10000.0, "南北通透学区地铁精装修花园")]  # 5 of 6 words shared with 2003
+    df = spark.createDataFrame(rows, "listing_id long, city string, layout string, orientation string, build_year int, "
+                                     "unit_price double, title string").withColumn("unit_price", F.col("unit_price").cast("decimal(18,2)"))
+    got = {r.listing_id: (r.cluster_id, r.cluster_size) for r in dedup.near_duplicate_clusters(df, seg).collect()}
+    big = {i: (1000, 302) for i in list(range(1000, 1300)) + [2000, 2001]}
+    assert got == {**big, 2003: (2003, 2), 2004: (2003, 2)}
