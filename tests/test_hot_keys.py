@@ -80,3 +80,31 @@ def test_near_duplicates_with_a_large_group_of_copies(spark):
     got = {r.listing_id: (r.cluster_id, r.cluster_size) for r in dedup.near_duplicate_clusters(df, seg).collect()}
     big = {i: (1000, 302) for i in list(range(1000, 1300)) + [2000, 2001]}
     assert got == {**big, 2003: (2003, 2), 2004: (2003, 2)}
+
+
+def _cont(vs, p):
+    vs = sorted(vs)
+    h = (len(vs) - 1) * p + 1
+    lo = int(h)
+    nxt = vs[lo] if lo < len(vs) else vs[lo - 1]
+    return vs[lo - 1] + (h - lo) * (nxt - vs[lo - 1])
+
+
+def test_percentiles_and_ranks_across_value_bands(spark):
+    from homescope.operators.stats import exact_percentiles, rank_within
+    rnd = random.Random(9)
+    rows = [("hot", float(rnd.choice([0, -3.5, 2.25]) if i % 7 == 0 else round(rnd.lognormvariate(8, 1.5), 2))) for i in range(3000)]
+    rows += [("one", 5.0), ("two", 1.0), ("two", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", {"p25": 0.25, "med": 0.5, "p90": 0.9}, "n").collect()}
+    for g in ("hot", "one", "two"):
+        vs = [v for k, v in rows if k == g]
+        assert got[g].n == len(vs)
+        for name, p in (("p25", 0.25), ("med", 0.5), ("p90", 0.9)):
+            assert abs(getattr(got[g], name) - _cont(vs, p)) < 1e-6
+    ranked = rank_within(df.withColumn("id", F.monotonically_increasing_id()), ["g"], "v", "r", "pct").collect()
+    for r in ranked:
+        vs = [v for k, v in rows if k == r.g]
+        want = 1 + sum(1 for v in vs if v < r.v)
+        assert r.r == want
+        assert abs(r.pct - (0.0 if len(vs) == 1 else (want - 1) / (len(vs) - 1))) < 1e-12
