@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homescope.operators.cleaning import with_normalized
@@ -89,14 +89,14 @@ def reconcile_sources(crawls: DataFrame, feed: DataFrame, pages: DataFrame) -> D
     """Fields where the feed or the detail page disagrees with the newest crawl of a listing."""
     base = current_listings(crawls).select("listing_id", *[F.col(f).alias(f"c_{f}") for f in COMPARED_FIELDS])
     fed = with_normalized(parse_feed(feed).filter(F.col("listing_id").isNotNull()), ["listing_id", "crawled_at", "line_id"])
-    fw = Window.partitionBy("listing_id").orderBy(F.col("crawled_at").desc_nulls_last(), F.col("line_id").desc())
-    fed = fed.withColumn("_rn", F.row_number().over(fw)).filter("_rn = 1").select(
-        "listing_id", F.lit("feed").alias("source"), *[F.col(f).alias(f"o_{f}") for f in COMPARED_FIELDS]
+    # Newest feed row and newest page per listing: grouped maxima (null times sort lowest),
+    # combined map-side like every other newest-record pick.
+    fed = fed.groupBy("listing_id").agg(F.max(F.struct("crawled_at", "line_id", *COMPARED_FIELDS)).alias("r")).select(
+        "listing_id", F.lit("feed").alias("source"), *[F.col(f"r.{f}").alias(f"o_{f}") for f in COMPARED_FIELDS]
     )
     pg = extract_page_fields(pages).filter(F.col("listing_id").isNotNull())
-    pw = Window.partitionBy("listing_id").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    pg = pg.withColumn("_rn", F.row_number().over(pw)).filter("_rn = 1").select(
-        "listing_id", F.lit("page").alias("source"), *[F.col(f).alias(f"o_{f}") for f in COMPARED_FIELDS]
+    pg = pg.groupBy("listing_id").agg(F.max(F.struct("fetched_at", "page_id", *COMPARED_FIELDS)).alias("r")).select(
+        "listing_id", F.lit("page").alias("source"), *[F.col(f"r.{f}").alias(f"o_{f}") for f in COMPARED_FIELDS]
     )
     others = fed.unionByName(pg)
     joined = others.join(base, "listing_id", "inner")
