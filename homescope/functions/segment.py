@@ -51,17 +51,19 @@ def _render(node: dict) -> str:
     return "(?:" + body + ")" if len(branches) > 1 else body
 
 
-def dictionary_pattern(words: Iterable[str]) -> str:
-    """Regular expression matching the longest dictionary word, else one character."""
+def dictionary_pattern(words: Iterable[str], fallback: bool = True) -> str:
+    """Regular expression matching the longest dictionary word, else (with ``fallback``) one character."""
     clean = sorted({w for w in words if w})
     root = _trie(clean)
     branches = []
     for ch in sorted(root):
         sub = _render(root[ch])
-        # A one-character word needs no special case: '.' matches it anyway.
-        if sub:
+        # With the fallback a one-character word needs no branch of its own: '.' matches it anyway.
+        if sub or not fallback:
             branches.append(_escape(ch) + sub)
-    return "(?s)(?:" + "|".join(branches + ["."]) + ")"
+    if fallback:
+        branches.append(".")
+    return "(?s)(?:" + "|".join(branches) + ")" if branches else "(?!)"
 
 
 def segment(text: Column, pattern: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homescope.operators import current
 from homescope.operators.cleaning import write_normalized
 from homescope.operators.tokens import Segmenter
-from homescope.plans import approx, dedup, filters, history, market, models, panels, publish, quality, reports, sources_merge
+from homescope.plans import approx, dedup, dictionary, filters, history, market, models, panels, publish, quality, reports, sources_merge
 from homescope.sources import feed as feed_source
 from homescope.sources import pages as pages_source
 from homescope.session import run_dir, work_dir
@@ -307,3 +307,11 @@ def price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_file_audit(_feed(spark, folder))
+
+
+def listing_turnover_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return market.listing_turnover_by_city(_crawls(spark, folder))
+
+
+def dictionary_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return dictionary.dictionary_gaps(_crawls(spark, folder), _segmenter(spark, folder))

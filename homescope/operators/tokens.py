@@ -49,7 +49,8 @@ class Segmenter:
         self.min_chars = min_chars
         self.stopwords = tuple(stopwords)
         self.table = table
-        self.pattern = dictionary_pattern(words) if table is None else None
+        self.words = tuple(sorted({w for w in (words or ()) if w})) if table is None else None
+        self.pattern = dictionary_pattern(self.words) if table is None else None
 
     @classmethod
     def from_table(
