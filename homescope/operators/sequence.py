@@ -1,14 +1,15 @@
 """Previous and next row within a key's ordered rows, without one task per key.
 
 A window partitioned by the key alone sends all rows of a key to one task;
-a key holding a large share of the table would stall the job. Here the rows
-of a key are also split by a bucket that increases with the order (for
-example the hour of a timestamp that is the first order column):
+a key holding a large share of the table would stall the job. Keys are first
+counted (a small aggregate). Ordinary keys use a plain window. Rows of keys
+with more than ``hot_rows`` rows are also split by a bucket that increases
+with the order (for example the minute of the first order column):
 
 1. within each (key, bucket) a window gives the neighbour inside the bucket;
-2. a small summary per (key, bucket) holds the bucket's last (or first)
-   value, and a window over the summary (a few rows per key) carries it to
-   the next (or previous) bucket;
+2. a summary per (key, bucket) holds the bucket's last (or first) value, and
+   a window over the summary (one row per bucket) carries it to the next (or
+   previous) bucket;
 3. rows at a bucket edge take the neighbour from the summary, joined on
    (key, bucket), so a large key is spread over many tasks.
 """
@@ -20,45 +21,76 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_MINUTE = 60_000_000
+# Keys with more rows than this are split into buckets; others use one window.
+HOT_ROWS = 200_000
 
 
-def hour_bucket(ts: Column | str) -> Column:
-    """Whole hours since the epoch (independent of the session time zone)."""
+def minute_bucket(ts: Column | str) -> Column:
+    """Whole minutes since the epoch (independent of the session time zone).
+
+    Only rows of hot keys are bucketed, so fine buckets keep the per-bucket
+    summary small (a few hot keys times the minutes they span).
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_HOUR)).cast("bigint")
+    return F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_MINUTE)).cast("bigint")
+
+
+def split_hot(df: DataFrame, key: str, hot_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows of ordinary keys and rows of keys with more than ``hot_rows`` rows (default ``HOT_ROWS``).
+
+    The hot keys are a small table (at most rows / hot_rows keys), so the
+    planner broadcasts it into the two semi/anti joins.
+    """
+    limit = HOT_ROWS if hot_rows is None else hot_rows
+    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > limit).select(key)
+    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
 
 
 def with_previous(
-    df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column
+    df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column, hot_rows: int | None = None
 ) -> DataFrame:
     """``df`` plus ``out``: ``value`` of the previous row of the same key in ``order`` (null for the first).
 
     ``bucket`` must not decrease along ``order`` within a key.
     """
+    normal, hot = split_hot(df, key, hot_rows)
+    plain = normal.withColumn(out, F.lag(value).over(Window.partitionBy(key).orderBy(*order)))
+    return plain.unionByName(_previous_bucketed(hot, key, order, value, out, bucket))
+
+
+def with_next(
+    df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column, hot_rows: int | None = None
+) -> DataFrame:
+    """``df`` plus ``out``: ``value`` of the next row of the same key in ``order`` (null for the last)."""
+    normal, hot = split_hot(df, key, hot_rows)
+    plain = normal.withColumn(out, F.lead(value).over(Window.partitionBy(key).orderBy(*order)))
+    return plain.unionByName(_next_bucketed(hot, key, order, value, out, bucket))
+
+
+def _previous_bucketed(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column) -> DataFrame:
     order = list(order)
-    rows = df.withColumn("_b", bucket)
-    inner = Window.partitionBy(key, "_b").orderBy(*order)
-    rows = rows.withColumn("_prev", F.lag(value).over(inner)).withColumn("_edge", F.row_number().over(inner) == 1)
-    last = rows.groupBy(key, "_b").agg(F.max(F.struct(*order, F.col(value).alias("_v")))["_v"].alias("_last"))
-    carried = last.withColumn("_from", F.lag("_last").over(Window.partitionBy(key).orderBy("_b"))).select(key, "_b", "_from")
-    joined = rows.join(carried, [key, "_b"], "left")
-    return joined.withColumn(out, F.when(F.col("_edge"), F.col("_from")).otherwise(F.col("_prev"))).drop(
-        "_b", "_prev", "_edge", "_from"
+    rows = df.withColumn("_seq_b", bucket)
+    inner = Window.partitionBy(key, "_seq_b").orderBy(*order)
+    rows = rows.withColumn("_seq_prev", F.lag(value).over(inner)).withColumn("_seq_edge", F.row_number().over(inner) == 1)
+    last = rows.groupBy(key, "_seq_b").agg(F.max(F.struct(*order, F.col(value).alias("_seq_v")))["_seq_v"].alias("_seq_last"))
+    carried = last.withColumn("_seq_from", F.lag("_seq_last").over(Window.partitionBy(key).orderBy("_seq_b"))).select(key, "_seq_b", "_seq_from")
+    joined = rows.join(carried, [key, "_seq_b"], "left")
+    return joined.withColumn(out, F.when(F.col("_seq_edge"), F.col("_seq_from")).otherwise(F.col("_seq_prev"))).drop(
+        "_seq_b", "_seq_prev", "_seq_edge", "_seq_from"
     )
 
 
-def with_next(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column) -> DataFrame:
-    """``df`` plus ``out``: ``value`` of the next row of the same key in ``order`` (null for the last)."""
+def _next_bucketed(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column) -> DataFrame:
     order = list(order)
-    rows = df.withColumn("_b", bucket)
-    inner = Window.partitionBy(key, "_b").orderBy(*order)
-    rows = rows.withColumn("_next", F.lead(value).over(inner)).withColumn(
-        "_edge", F.row_number().over(Window.partitionBy(key, "_b").orderBy(*[F.col(c).desc() for c in order])) == 1
+    rows = df.withColumn("_seq_b", bucket)
+    inner = Window.partitionBy(key, "_seq_b").orderBy(*order)
+    rows = rows.withColumn("_seq_next", F.lead(value).over(inner)).withColumn(
+        "_seq_edge", F.row_number().over(Window.partitionBy(key, "_seq_b").orderBy(*[F.col(c).desc() for c in order])) == 1
     )
-    first = rows.groupBy(key, "_b").agg(F.min(F.struct(*order, F.col(value).alias("_v")))["_v"].alias("_first"))
-    carried = first.withColumn("_from", F.lead("_first").over(Window.partitionBy(key).orderBy("_b"))).select(key, "_b", "_from")
-    joined = rows.join(carried, [key, "_b"], "left")
-    return joined.withColumn(out, F.when(F.col("_edge"), F.col("_from")).otherwise(F.col("_next"))).drop(
-        "_b", "_next", "_edge", "_from"
+    first = rows.groupBy(key, "_seq_b").agg(F.min(F.struct(*order, F.col(value).alias("_seq_v")))["_seq_v"].alias("_seq_first"))
+    carried = first.withColumn("_seq_from", F.lead("_seq_first").over(Window.partitionBy(key).orderBy("_seq_b"))).select(key, "_seq_b", "_seq_from")
+    joined = rows.join(carried, [key, "_seq_b"], "left")
+    return joined.withColumn(out, F.when(F.col("_seq_edge"), F.col("_seq_from")).otherwise(F.col("_seq_next"))).drop(
+        "_seq_b", "_seq_next", "_seq_edge", "_seq_from"
     )

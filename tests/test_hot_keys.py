@@ -51,7 +51,10 @@ def _walk(rows):
     return sorted(events), sorted(runs, key=str)
 
 
-def test_change_events_and_intervals_of_a_hot_listing(spark):
+def test_change_events_and_intervals_of_a_hot_listing(spark, monkeypatch):
+    from homescope.operators import sequence
+    # Treat listings with over 100 rows as hot, so the made-up listing takes the bucketed path.
+    monkeypatch.setattr(sequence, "HOT_ROWS", 100)
     df, rows = _hot_table(spark)
     want_events, want_runs = _walk(rows)
     got_events = sorted(
@@ -90,8 +93,11 @@ def _cont(vs, p):
     return vs[lo - 1] + (h - lo) * (nxt - vs[lo - 1])
 
 
-def test_percentiles_and_ranks_across_value_bands(spark):
+def test_percentiles_and_ranks_across_value_bands(spark, monkeypatch):
+    from homescope.operators import stats
     from homescope.operators.stats import exact_percentiles, rank_within
+    # Treat groups with over 100 distinct values as hot, so the large made-up group is ranked in bands.
+    monkeypatch.setattr(stats, "HOT_VALUES", 100)
     rnd = random.Random(9)
     rows = [("hot", float(rnd.choice([0, -3.5, 2.25]) if i % 7 == 0 else round(rnd.lognormvariate(8, 1.5), 2))) for i in range(3000)]
     rows += [("one", 5.0), ("two", 1.0), ("two", 1.0)]
