@@ -13,7 +13,12 @@ WITH feed_first AS (
   FROM feed_json
   WHERE json_type(js) = 'OBJECT' AND json_type(js, '$.id') IN ('BIGINT', 'UBIGINT')
 ), nc AS (
-    SELECT listing_id, site, crawled_at, ingested_at,
+    SELECT listing_id, site, crawled_at, ingested_at, 
+      CASE WHEN unit_price IS NULL OR trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '' THEN 'missing'
+           WHEN trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '面议' THEN 'negotiable'
+           WHEN trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '暂无' THEN 'unavailable'
+           WHEN regexp_full_match(u2, '[0-9]+(\.[0-9]+)?') AND TRY_CAST(u2 AS DECIMAL(18,2)) > 0 THEN 'ok'
+           ELSE 'invalid' END AS price_status,
       nullif(CASE WHEN ends_with(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), ''), '市')
                   THEN left(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), ''), length(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), '')) - 1)
                   ELSE nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), '') END, '') AS city,
@@ -36,8 +41,14 @@ WITH feed_first AS (
         CASE WHEN starts_with(trim(total_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), '约') THEN substr(trim(total_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), 2)
              ELSE trim(total_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) END AS t2
       FROM listing_crawls
-    )), nf AS (
-    SELECT listing_id, site, crawled_at, ingested_at,
+    )),
+nf AS (
+    SELECT listing_id, site, crawled_at, ingested_at, line_id, 
+      CASE WHEN unit_price IS NULL OR trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '' THEN 'missing'
+           WHEN trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '面议' THEN 'negotiable'
+           WHEN trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '暂无' THEN 'unavailable'
+           WHEN regexp_full_match(u2, '[0-9]+(\.[0-9]+)?') AND TRY_CAST(u2 AS DECIMAL(18,2)) > 0 THEN 'ok'
+           ELSE 'invalid' END AS price_status,
       nullif(CASE WHEN ends_with(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), ''), '市')
                   THEN left(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), ''), length(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), '')) - 1)
                   ELSE nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), '') END, '') AS city,
@@ -61,13 +72,10 @@ WITH feed_first AS (
              ELSE trim(total_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) END AS t2
       FROM (SELECT *, CAST(NULL AS VARCHAR) AS site, received_at AS ingested_at FROM feed WHERE crawled_at IS NOT NULL)
     )),
-fl AS (SELECT line_id, listing_id, crawled_at FROM feed WHERE crawled_at IS NOT NULL),
 c AS (
   SELECT listing_id, 'crawl' AS source, crawled_at, 0 AS src, epoch_us(ingested_at) AS tb, city, layout, orientation, build_year, unit_price, total_price, title FROM nc
   UNION ALL
-  SELECT listing_id, 'feed', crawled_at, 1, tb, city, layout, orientation, build_year, unit_price, total_price, title
-  FROM (SELECT nf.*, fl.line_id AS tb FROM (SELECT *, row_number() OVER () AS k FROM nf) nf
-        JOIN (SELECT *, row_number() OVER () AS k FROM fl) fl USING (k))
+  SELECT listing_id, 'feed', crawled_at, 1, line_id, city, layout, orientation, build_year, unit_price, total_price, title FROM nf
 )
 SELECT listing_id, source, crawled_at, city, layout, orientation, build_year, unit_price, total_price, title FROM (
   SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY crawled_at DESC, src, tb DESC, city NULLS FIRST, layout NULLS FIRST,

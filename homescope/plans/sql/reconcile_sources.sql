@@ -9,7 +9,12 @@ WITH latest AS (
   WHERE rn = 1
 ),
 cur AS (
-    SELECT listing_id, site, crawled_at, ingested_at,
+    SELECT listing_id, site, crawled_at, ingested_at, 
+      CASE WHEN unit_price IS NULL OR trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '' THEN 'missing'
+           WHEN trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '面议' THEN 'negotiable'
+           WHEN trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '暂无' THEN 'unavailable'
+           WHEN regexp_full_match(u2, '[0-9]+(\.[0-9]+)?') AND TRY_CAST(u2 AS DECIMAL(18,2)) > 0 THEN 'ok'
+           ELSE 'invalid' END AS price_status,
       nullif(CASE WHEN ends_with(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), ''), '市')
                   THEN left(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), ''), length(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), '')) - 1)
                   ELSE nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), '') END, '') AS city,
@@ -59,8 +64,13 @@ cur AS (
     CAST(TRY_CAST(nullif(regexp_extract(regexp_extract(html, 'class="(?:total|total-price)"[^>]*>([^<]*)', 1), '([0-9]+(?:\.[0-9]+)?)', 1), '') AS DECIMAL(20,4)) * 10000 AS DECIMAL(18,2)) AS total_price
   FROM listing_pages WHERE http_status = 200 AND html IS NOT NULL AND html <> ''
 ),
-nf AS (
-    SELECT listing_id, site, crawled_at, ingested_at,
+fj AS (
+    SELECT listing_id, site, crawled_at, ingested_at, line_id, 
+      CASE WHEN unit_price IS NULL OR trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '' THEN 'missing'
+           WHEN trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '面议' THEN 'negotiable'
+           WHEN trim(unit_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) = '暂无' THEN 'unavailable'
+           WHEN regexp_full_match(u2, '[0-9]+(\.[0-9]+)?') AND TRY_CAST(u2 AS DECIMAL(18,2)) > 0 THEN 'ok'
+           ELSE 'invalid' END AS price_status,
       nullif(CASE WHEN ends_with(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), ''), '市')
                   THEN left(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), ''), length(nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), '')) - 1)
                   ELSE nullif(trim(city, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)), '') END, '') AS city,
@@ -84,8 +94,6 @@ nf AS (
              ELSE trim(total_price, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(12288)) END AS t2
       FROM (SELECT *, CAST(NULL AS VARCHAR) AS site, received_at AS ingested_at FROM feed WHERE listing_id IS NOT NULL)
     )),
-fk AS (SELECT line_id, crawled_at AS ca FROM feed WHERE listing_id IS NOT NULL),
-fj AS (SELECT nf.*, fk.line_id FROM (SELECT *, row_number() OVER () AS k FROM nf) nf JOIN (SELECT *, row_number() OVER () AS k FROM fk) fk USING (k)),
 feed_last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY crawled_at DESC NULLS LAST, line_id DESC) AS rn FROM fj) WHERE rn = 1),
 page_last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY fetched_at DESC, page_id DESC) AS rn FROM pg WHERE listing_id IS NOT NULL) WHERE rn = 1)
 SELECT b.listing_id, 'feed' AS source, 'city' AS field, CAST(b.city AS VARCHAR) AS crawl_value, CAST(o.city AS VARCHAR) AS other_value FROM cur b JOIN feed_last o USING (listing_id) WHERE b.city IS NOT NULL AND o.city IS NOT NULL AND b.city <> o.city
