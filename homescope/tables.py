@@ -25,10 +25,12 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     rows are redistributed round-robin. Large inputs already have many splits
     and are left as they are, so no shuffle is added at scale.
     """
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (e.g. remote clients) read the table as it is
+        return df
+    return df.repartition(target) if splits * 2 < target else df
 
 
 def load(spark: SparkSession, folder: str, name: str, even: bool = True) -> DataFrame:
