@@ -315,3 +315,8 @@ def listing_turnover_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def dictionary_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return dictionary.dictionary_gaps(_crawls(spark, folder), _segmenter(spark, folder))
+
+
+def cross_site_reposts(spark: SparkSession, folder: str) -> DataFrame:
+    work_dir(spark)
+    return dedup.cross_site_reposts(_current(spark, folder), _segmenter(spark, folder))

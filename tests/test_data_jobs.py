@@ -207,3 +207,23 @@ def test_bundle_reads_stored_reports_and_flags_fallbacks(spark, folder, scratch_
     store.write(reps["title_keywords"], publish.REPORT_TABLES["title_keywords"])
     store.write(reps["title_keywords"], publish.REPORT_TABLES["title_keywords"])
     assert store.read(spark, publish.REPORT_TABLES["title_keywords"]).count() == 50
+
+
+def test_cross_site_reposts_count_clusters_spanning_two_sites(spark, folder):
+    crawls = load(spark, folder, "listing_crawls")
+    cur = current_listings(crawls)
+    site = {r.listing_id: r.site for r in cur.select("listing_id", "site").collect()}
+    members = defaultdict(list)
+    for r in jobs.near_duplicate_clusters(spark, folder).collect():
+        members[r.cluster_id].append(r.listing_id)
+    want = Counter()
+    size = Counter()
+    for ids in members.values():
+        per = Counter(site[i] for i in ids)
+        names = sorted(per)
+        for i in range(len(names)):
+            for j in range(i + 1, len(names)):
+                want[(names[i], names[j])] += 1
+                size[(names[i], names[j])] += per[names[i]] + per[names[j]]
+    got = {(r.site_a, r.site_b): (r.clusters, r.listings) for r in jobs.cross_site_reposts(spark, folder).collect()}
+    assert got == {k: (v, size[k]) for k, v in want.items()} and len(got) > 0
