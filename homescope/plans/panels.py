@@ -24,14 +24,15 @@ PANELS = (
 )
 
 
-def _numbered(df: DataFrame, *order: Column) -> Column:
+def _numbered(*order: Column) -> Column:
+    """1, 2, ... in the given order over the whole (report-sized) input."""
     return F.row_number().over(Window.orderBy(*order)).cast("int")
 
 
 def panel_city_volume(by_city: DataFrame) -> DataFrame:
     """Bar series: position, city, total; largest first, ties by city."""
     return by_city.select(
-        _numbered(by_city, F.col("total").desc(), F.col("city").asc()).alias("position"), "city", "total"
+        _numbered(F.col("total").desc(), F.col("city").asc()).alias("position"), "city", "total"
     )
 
 
@@ -69,7 +70,7 @@ def panel_price_matrix(by_pair: DataFrame) -> DataFrame:
 def panel_city_price(by_city_price: DataFrame) -> DataFrame:
     """Bar series of mean price per city, dearest first, null last, ties by city."""
     return by_city_price.select(
-        _numbered(by_city_price, F.col("avg_price").desc_nulls_last(), F.col("city").asc()).alias("position"),
+        _numbered(F.col("avg_price").desc_nulls_last(), F.col("city").asc()).alias("position"),
         "city", "avg_price",
     )
 
@@ -111,7 +112,7 @@ def keyword_cloud_weights(keywords: DataFrame, lo: int = 12, hi: int = 60) -> Da
 def panel_price_trend(period_slice: DataFrame) -> DataFrame:
     """Line series of the period slice in ascending period order."""
     return period_slice.select(
-        _numbered(period_slice, F.col("build_period").asc()).alias("position"), "build_period", "avg_price"
+        _numbered(F.col("build_period").asc()).alias("position"), "build_period", "avg_price"
     )
 
 
