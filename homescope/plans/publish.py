@@ -76,8 +76,7 @@ def publish_period_city_prices(spark: SparkSession, csv_path: str, store: Report
     try:
         reps = reports_from_aggregates(agg)
         period, city = REPORT_TABLES["price_by_period_slice"], REPORT_TABLES["price_by_city"]
-        store.write(reps["price_by_period_slice"], period)
-        store.write(reps["price_by_city"], city)
+        store.write_all({period: reps["price_by_period_slice"], city: reps["price_by_city"]})
     finally:
         agg.unpersist()
     return (
@@ -120,8 +119,7 @@ def store_reports(rows: DataFrame, seg: Segmenter, store: ReportStore, complete:
 
     agg = report_aggregates(rows if complete else drop_incomplete(rows), seg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for rep, df in reports_from_aggregates(agg).items():
-            store.write(df, REPORT_TABLES[rep])
+        store.write_all({REPORT_TABLES[rep]: df for rep, df in reports_from_aggregates(agg).items()})
     finally:
         agg.unpersist()
 

@@ -55,6 +55,15 @@ class ReportStore:
         else:
             out.write.mode(mode).parquet(self._table_path(name))
 
+    def write_all(self, tables: dict[str, DataFrame], mode: str = "overwrite", writers: int | None = 1) -> None:
+        """Store several tables; the writes are independent jobs, submitted concurrently."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+            futures = [pool.submit(self.write, df, name, mode, writers) for name, df in tables.items()]
+            for f in futures:
+                f.result()
+
     def read(self, spark: SparkSession, name: str, columns=None, order_by=None) -> DataFrame:
         """The stored table ``name``; raises ``MissingReport`` when it does not exist.
 

@@ -32,8 +32,7 @@ def start_report_refresh(
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for rep, df in reports_from_aggregates(batch).items():
-                store.write(df, REPORT_TABLES[rep])
+            store.write_all({REPORT_TABLES[rep]: df for rep, df in reports_from_aggregates(batch).items()})
         finally:
             batch.unpersist()
 
