@@ -1,10 +1,18 @@
 """Connected components of an edge list with DataFrame joins.
 
-Min-label propagation: every vertex starts with its own id as label; each
-round a vertex takes the smallest label among itself and its neighbours.
-After it settles, each component is labelled by its smallest vertex id. Each
-round is a join and a grouped minimum; the labels are checkpointed to the
-session's checkpoint folder every round so lineage stays short.
+Large-star / small-star contraction: the edge set is rewritten in rounds
+until every component is a star around its smallest vertex.
+
+* large-star: each vertex u finds m(u), the smallest of u and its
+  neighbours, and every neighbour larger than u is linked to m(u) instead;
+* small-star: each vertex u finds the smallest of its smaller neighbours and
+  links u and those neighbours to it.
+
+Both steps keep the components and shrink them towards stars; alternating
+them converges in O(log² n) rounds, so long chains cost few rounds. Each step
+is a grouped minimum and a join; edge sets are checkpointed to the session's
+checkpoint folder every step so lineage stays short. The loop runs until the
+edge set no longer changes; there is no round limit.
 """
 
 from __future__ import annotations
@@ -13,16 +21,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def _canonical(pairs: DataFrame) -> DataFrame:
+    """Undirected edges as distinct (hi, lo) with hi > lo; self-loops dropped."""
+    return pairs.filter(F.col("x") != F.col("y")).select(
+        F.greatest("x", "y").alias("hi"), F.least("x", "y").alias("lo")
+    ).distinct()
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    nbr = _both_ways(edges)
+    m = nbr.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return _canonical(nbr.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("x"), F.col("m").alias("y")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lower = _both_ways(edges).filter(F.col("v") < F.col("u"))
+    m = lower.groupBy("u").agg(F.min("v").alias("m"))
+    linked = lower.join(m, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
+    return _canonical(linked.unionByName(m.select(F.col("u").alias("x"), F.col("m").alias("y"))))
+
+
+def _same(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) for every vertex of ``edges``; component = smallest vertex id in it."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        proposals = both.join(labels.withColumnRenamed("v", "b"), "b").select(F.col("a").alias("v"), "label")
-        new = labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    vertices = edges.select(F.col(src).alias("vertex")).unionByName(edges.select(F.col(dst).alias("vertex"))).distinct()
+    current = _canonical(edges.select(F.col(src).alias("x"), F.col(dst).alias("y"))).checkpoint()
+    while True:
+        contracted = _small_star(_large_star(current).checkpoint()).checkpoint()
+        if _same(contracted, current):
             break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        current = contracted
+    # Now every component is a star: each (hi, lo) edge links a vertex to the component's smallest vertex.
+    star = current.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
+    return vertices.join(star, "vertex", "left").select(
+        "vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component")
+    )

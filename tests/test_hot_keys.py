@@ -114,3 +114,36 @@ def test_percentiles_and_ranks_across_value_bands(spark, monkeypatch):
         want = 1 + sum(1 for v in vs if v < r.v)
         assert r.r == want
         assert abs(r.pct - (0.0 if len(vs) == 1 else (want - 1) / (len(vs) - 1))) < 1e-12
+
+
+def test_long_chain_collapses_to_its_smallest_vertex(spark):
+    from homescope.operators import graph
+    n = 300
+    order = list(range(n))
+    random.Random(3).shuffle(order)
+    edges = [(order[i] + 10, order[i + 1] + 10) for i in range(n - 1)] + [(1000, 1001), (1002, 1002)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r.vertex: r.component for r in graph.connected_components(df).collect()}
+    assert got == {**{v + 10: 10 for v in range(n)}, 1000: 1000, 1001: 1000, 1002: 1002}
+
+
+def test_components_match_union_find_on_random_graphs(spark):
+    from homescope.operators import graph
+    rnd = random.Random(11)
+    edges = [(rnd.randint(1, 400), rnd.randint(1, 400)) for _ in range(300)]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    comps = {}
+    for v in list(parent):
+        comps.setdefault(find(v), []).append(v)
+    want = {v: min(c) for c in comps.values() for v in c}
+    df = spark.createDataFrame(edges, "src long, dst long")
+    assert {r.vertex: r.component for r in graph.connected_components(df).collect()} == want
