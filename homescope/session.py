@@ -31,3 +31,19 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as a Parquet table under the work folder and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input once: a
+    reliable checkpoint of an uncached DataFrame runs its plan a second time
+    to write the checkpoint files. The table lives in the shared folder, so it
+    survives the loss of any executor.
+    """
+    from homescope.tables import spread
+
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    df.write.parquet(path)
+    return spread(spark.read.parquet(path), spark)

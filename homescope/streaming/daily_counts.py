@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from homescope.session import work_dir
+from homescope.session import materialize, work_dir
 from homescope.functions.timecols import utc_date
 from homescope.operators.cleaning import norm_city
 
@@ -56,8 +56,8 @@ def start_daily_city_counts(
             merged = kept.select("day", "city", "listing_id", "n").unionByName(changed)
         else:
             merged = changed
-        # Materialise under the checkpoint folder before overwriting partitions that were read.
-        merged = merged.checkpoint()
+        # Written to the work folder first, since the partitions it was read from are overwritten next.
+        merged = materialize(merged, "daily-counts-merge")
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(keys_table)
         counts = merged.groupBy("day", "city").agg(F.sum("n").alias("crawls"), F.count(F.lit(1)).alias("listings"))
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(output)

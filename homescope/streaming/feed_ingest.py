@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from homescope.session import work_dir
+from homescope.session import materialize, work_dir
 from homescope.sources.feed import PARSED_COLUMNS, judged_lines
 
 def _feed_day() -> F.Column:
@@ -48,7 +48,7 @@ def start_feed_ingest(
             fresh = judged
             for k in seen:
                 fresh = fresh.join(k, ["feed_day", "file_name", "line_no"], "left_anti")
-            fresh = fresh.checkpoint()
+            fresh = materialize(fresh, "feed-batch")
             fresh.filter("good").select(*PARSED_COLUMNS, "file_name", "line_no", "feed_day").write.mode(
                 "append").partitionBy("feed_day").parquet(table)
             fresh.filter(~F.col("good")).select("line_id", "file_name", "line_no", "received_at", "line", "feed_day").write.mode(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from homescope.session import work_dir
+from homescope.session import materialize, work_dir
 from homescope.schema import CRAWL_COLUMNS, TIE_BREAK_COLUMNS
 
 BUCKETS = 64
@@ -57,7 +57,7 @@ def start_snapshot_upsert(
             merged = kept.select(*CRAWL_COLUMNS, "bucket").unionByName(changed)
         else:
             merged = changed
-        merged = merged.checkpoint()
+        merged = materialize(merged, "snapshot-merge")
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
     writer = newest_record(stream).writeStream.outputMode("update").foreachBatch(upsert).option(
