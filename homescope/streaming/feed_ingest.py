@@ -63,3 +63,18 @@ def start_feed_ingest(
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*PARSED_COLUMNS)
+
+
+def compact(spark: SparkSession, table: str, days: list[str] | None = None, files_per_day: int = 1) -> None:
+    """Rewrite export days of an ingested table (all, or ``days``) into ``files_per_day`` files each.
+
+    Micro-batches append small files; run this while the stream is stopped.
+    The rows are first written to the work folder, so the partitions read are
+    not the ones being overwritten, and only the listed days are replaced.
+    """
+    df = spark.read.parquet(table)
+    if days is not None:
+        df = df.filter(F.col("feed_day").isin(list(days)))
+    staged = materialize(df, "feed-compact")
+    out = staged.repartition(max(1, files_per_day), "feed_day") if files_per_day else staged
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_day").parquet(table)
