@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -33,7 +33,7 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, label: str = "stage"):
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as a Parquet table under the work folder and return it read back.
 
     This cuts the lineage like ``checkpoint()`` but computes the input once: a
@@ -41,9 +41,25 @@ def materialize(df, label: str = "stage"):
     to write the checkpoint files. The table lives in the shared folder, so it
     survives the loss of any executor.
     """
-    from homescope.tables import spread
+    return Scratch(df.sparkSession, label).store(df)
 
-    spark = df.sparkSession
-    path = run_dir(spark, label)
-    df.write.parquet(path)
-    return spread(spark.read.parquet(path), spark)
+
+class Scratch:
+    """Intermediate Parquet tables of one run, in a new folder of their own under the work folder."""
+
+    def __init__(self, spark: SparkSession, label: str = "stage"):
+        self.spark = spark
+        self.folder = run_dir(spark, label)
+        self._count = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return it read back from the shared folder."""
+        path = f"{self.folder}/{self._count}"
+        self._count += 1
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Delete this run's tables, once nothing reads them any more."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
