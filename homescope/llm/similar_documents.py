@@ -45,7 +45,6 @@ from homescope.session import Scratch
 SHINGLE_WORDS = 5
 PERCENT = 80
 SIGNATURE_WORDS = 16
-PIVOT_ROUNDS = 2
 
 _SIGNATURE = [f"s{k}" for k in range(SIGNATURE_WORDS)]
 
@@ -157,11 +156,11 @@ def _rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     least = F.ceil(F.col("n") * percent / 100)
     # Shingles held by no other set come first in the order; they only take up places.
     return entries.join(shared, "shingle").select(
-        "*", F.count("*").over(mine).alias("shared"),
+        "*", F.count("*").over(mine).alias("shared"), F.sum("holders").over(mine).alias("held"),
         F.row_number().over(mine.orderBy("holders", "shingle")).alias("nth"),
     ).withColumn("place", F.col("n") - F.col("shared") + F.col("nth")).filter(
         (F.col("shared") >= least) & (F.col("place") <= F.col("n") - least + 1)
-    ).select("shingle", "doc", "n", "place")
+    ).select("shingle", "doc", "n", "place", ((F.col("held") + F.col("n") - F.col("shared")) / F.col("n")).alias("common"))
 
 
 def _links(entries: DataFrame, sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
@@ -175,10 +174,11 @@ def _links(entries: DataFrame, sets: DataFrame, scratch: Scratch, percent: int)
             return entries.withColumn("group", F.col("doc"))
         return entries.join(group, "doc", "left").withColumn("group", F.coalesce("component", "doc")).drop("component")
 
-    for turn in range(PIVOT_ROUNDS):
+    # The text that others were copied from shares more of its shingles than any copy; later pivots are random.
+    for pivot in (F.struct(-F.col("common"), F.col("doc")), F.struct(F.xxhash64("doc").cast("double"), F.col("doc"))):
         now = grouped()
         pivots = now.groupBy("shingle").agg(
-            F.min_by(F.struct("doc", "n", "place", "group", *_SIGNATURE), F.xxhash64("doc", F.lit(turn))).alias("p")
+            F.min_by(F.struct("doc", "n", "place", "group", *_SIGNATURE), pivot).alias("p")
         ).select("shingle", "p.*")
         near = now.alias("a").join(pivots.alias("b"), "shingle").filter(
             (F.col("a.group") != F.col("b.group")) & _may_link("a", "b", percent)
