@@ -18,6 +18,8 @@ PLAIN_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 UNSIGNED_DECIMAL_RE = r"^[0-9]+(\.[0-9]+)?$"
 
 PRICE_TYPE = "decimal(18,2)"
+# Prices while they are compared and summed; narrowed only in output columns.
+EXACT_PRICE_TYPE = "decimal(28,6)"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +42,7 @@ def is_plain_decimal(c: Column | str, signed: bool = True) -> Column:
     return strip_ws(c).rlike(PLAIN_DECIMAL_RE if signed else UNSIGNED_DECIMAL_RE)
 
 
-def plain_decimal(c: Column | str, signed: bool = True, dtype: str = PRICE_TYPE) -> Column:
+def plain_decimal(c: Column | str, signed: bool = True, dtype: str = EXACT_PRICE_TYPE) -> Column:
     """Trimmed text read as a plain decimal; any other text gives null."""
     t = strip_ws(c)
     pattern = PLAIN_DECIMAL_RE if signed else UNSIGNED_DECIMAL_RE

@@ -116,8 +116,7 @@ def dashboard_bundle(spark: SparkSession, folder: str) -> DataFrame:
 
 def filtered_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The six reports behind a city and time filter; here every city and the whole span."""
-    crawls = _crawls(spark, folder)
-    return filters.filtered_reports(crawls, _segmenter(spark, folder), cities=crawls.select("city"))
+    return filters.filtered_reports(_crawls(spark, folder), _segmenter(spark, folder))
 
 
 def normalize_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Previous and next row within a key's ordered rows, without one task per key.
 
-A window partitioned by the key alone sends all rows of a key to one task;
-a key holding a large share of the table would stall the job. Keys are first
-counted (a small aggregate). Ordinary keys use a plain window. Rows of keys
-with more than ``hot_rows`` rows are also split by a bucket that increases
-with the order (for example the minute of the first order column):
+A window partitioned by the key alone sends all rows of a key to one task; a key
+holding a large share of the table would stall the job. Rows are therefore also
+split by a bucket that increases with the order (the day of the first order
+column):
 
 1. within each (key, bucket) a window gives the neighbour inside the bucket;
 2. a summary per (key, bucket) holds the bucket's last (or first) value, and
@@ -21,54 +20,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MICROS_PER_MINUTE = 60_000_000
-# Keys with more rows than this are split into buckets; others use one window.
-HOT_ROWS = 200_000
+_MICROS_PER_DAY = 86_400_000_000
 
 
-def minute_bucket(ts: Column | str) -> Column:
-    """Whole minutes since the epoch (independent of the session time zone).
-
-    Only rows of hot keys are bucketed, so fine buckets keep the per-bucket
-    summary small (a few hot keys times the minutes they span).
-    """
+def day_bucket(ts: Column | str) -> Column:
+    """Whole days since the epoch (independent of the session time zone)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_MINUTE)).cast("bigint")
-
-
-def split_hot(df: DataFrame, key: str, hot_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rows of ordinary keys and rows of keys with more than ``hot_rows`` rows (default ``HOT_ROWS``).
-
-    The hot keys are a small table (at most rows / hot_rows keys), so the
-    planner broadcasts it into the two semi/anti joins.
-    """
-    limit = HOT_ROWS if hot_rows is None else hot_rows
-    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > limit).select(key)
-    return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
+    return F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("bigint")
 
 
-def with_previous(
-    df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column, hot_rows: int | None = None
-) -> DataFrame:
+def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column) -> DataFrame:
     """``df`` plus ``out``: ``value`` of the previous row of the same key in ``order`` (null for the first).
 
     ``bucket`` must not decrease along ``order`` within a key.
     """
-    normal, hot = split_hot(df, key, hot_rows)
-    plain = normal.withColumn(out, F.lag(value).over(Window.partitionBy(key).orderBy(*order)))
-    return plain.unionByName(_previous_bucketed(hot, key, order, value, out, bucket))
-
-
-def with_next(
-    df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column, hot_rows: int | None = None
-) -> DataFrame:
-    """``df`` plus ``out``: ``value`` of the next row of the same key in ``order`` (null for the last)."""
-    normal, hot = split_hot(df, key, hot_rows)
-    plain = normal.withColumn(out, F.lead(value).over(Window.partitionBy(key).orderBy(*order)))
-    return plain.unionByName(_next_bucketed(hot, key, order, value, out, bucket))
-
-
-def _previous_bucketed(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column) -> DataFrame:
     order = list(order)
     rows = df.withColumn("_seq_b", bucket)
     inner = Window.partitionBy(key, "_seq_b").orderBy(*order)
@@ -81,7 +46,8 @@ def _previous_bucketed(df: DataFrame, key: str, order: Sequence[str], value: str
     )
 
 
-def _next_bucketed(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column) -> DataFrame:
+def with_next(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column) -> DataFrame:
+    """``df`` plus ``out``: ``value`` of the next row of the same key in ``order`` (null for the last)."""
     order = list(order)
     rows = df.withColumn("_seq_b", bucket)
     inner = Window.partitionBy(key, "_seq_b").orderBy(*order)

@@ -1,16 +1,8 @@
 """Title segmentation against a word list held in a table.
 
-Two strategies give the same tokens (longest dictionary word at each
-position, else one character):
-
-* pattern: a word list of bounded size is read once (after a size check) and
-  compiled into one regular expression that runs on the JVM per row;
-* join: for a larger list, every distinct text is cut into candidate
-  substrings, which are semi-joined with the word table; the longest match
-  at each position is gathered per text and a higher-order ``aggregate``
-  walks the text left to right. Nothing passes through the driver.
-
-Use ``Segmenter.attach`` to add a token column to a DataFrame with either.
+The word list is a lookup table of fixed size. It is read once and compiled into
+one regular expression (longest dictionary word at each position, else one
+character) that runs on the JVM per row.
 """
 
 from __future__ import annotations
@@ -22,107 +14,35 @@ from pyspark.sql import functions as F
 
 from homescope.functions.segment import MIN_TOKEN_CHARS, STOPWORDS, dictionary_pattern, keep_tokens, segment
 
-# Largest word list compiled into one pattern. The pattern travels with every
-# task, so the size is checked before the list is read to the driver.
-MAX_DICTIONARY_WORDS = 100_000
-
-
-class DictionaryTooLarge(ValueError):
-    """The word list exceeds the bound for a compiled pattern."""
-
 
 class Segmenter:
     """Longest-match segmenter for a word list.
 
     ``attach(df, text, out)`` adds the kept tokens (at least two characters,
-    not a stop word; in order, with repeats) or all tokens. With a compiled
-    pattern, ``tokens`` and ``keywords`` also give plain column expressions.
+    not a stop word; in order, with repeats) or all tokens; ``tokens`` and
+    ``keywords`` give plain column expressions.
     """
 
-    def __init__(
-        self,
-        words: Iterable[str] | None = None,
-        min_chars: int = MIN_TOKEN_CHARS,
-        stopwords: Iterable[str] = STOPWORDS,
-        table: DataFrame | None = None,
-    ):
+    def __init__(self, words: Iterable[str], min_chars: int = MIN_TOKEN_CHARS, stopwords: Iterable[str] = STOPWORDS):
         self.min_chars = min_chars
         self.stopwords = tuple(stopwords)
-        self.table = table
-        self.words = tuple(sorted({w for w in (words or ()) if w})) if table is None else None
-        self.pattern = dictionary_pattern(self.words) if table is None else None
+        self.words = tuple(sorted({w for w in words if w}))
+        self.pattern = dictionary_pattern(self.words)
 
     @classmethod
-    def from_table(
-        cls, words: DataFrame, column: str = "word", max_words: int = MAX_DICTIONARY_WORDS, **kw
-    ) -> "Segmenter":
-        """A pattern segmenter if the table has at most ``max_words`` words, else a join segmenter."""
-        distinct = words.select(F.col(column).alias("word")).filter(F.col("word").isNotNull() & (F.col("word") != "")).distinct()
-        head = distinct.limit(max_words + 1).collect()
-        if len(head) > max_words:
-            return cls(table=distinct, **kw)
-        return cls([r.word for r in head], **kw)
-
-    @property
-    def uses_join(self) -> bool:
-        return self.table is not None
-
-    def _need_pattern(self) -> None:
-        if self.pattern is None:
-            raise DictionaryTooLarge("the word list is segmented by a join; use attach()")
+    def from_table(cls, words: DataFrame, column: str = "word", **kw) -> "Segmenter":
+        """A segmenter for the words of a lookup table."""
+        return cls([r[0] for r in words.select(column).distinct().collect()], **kw)
 
     def tokens(self, text: Column | str) -> Column:
-        self._need_pattern()
-        t = F.col(text) if isinstance(text, str) else text
-        return segment(t, self.pattern)
+        return segment(F.col(text) if isinstance(text, str) else text, self.pattern)
 
     def keywords(self, text: Column | str) -> Column:
         return keep_tokens(self.tokens(text), self.min_chars, self.stopwords)
 
     def attach(self, df: DataFrame, text: str, out: str = "tokens", kept: bool = True) -> DataFrame:
         """``df`` with column ``out``: the (kept) tokens of column ``text``; null or empty text gives []."""
-        if self.pattern is not None:
-            return df.withColumn(out, self.keywords(text) if kept else self.tokens(text))
-        toks = join_segment(df, text, self.table, "_toks")
-        if kept:
-            toks = toks.withColumn("_toks", keep_tokens(F.col("_toks"), self.min_chars, self.stopwords))
-        return toks.withColumnRenamed("_toks", out)
-
-
-def join_segment(df: DataFrame, text: str, words: DataFrame, out: str) -> DataFrame:
-    """All tokens of ``text`` by longest match against the ``word`` column of ``words``, via joins.
-
-    Work is per distinct text: candidate substrings of length 2..(longest
-    word) at every position are semi-joined with the words, the longest
-    match per position is kept, and the text is walked left to right.
-    """
-    longest = words.agg(F.max(F.length("word"))).scalar()
-    texts = df.select(F.col(text).alias("_t")).filter(F.length("_t") > 0).distinct()
-    n = F.length("_t")
-    starts = texts.select("_t", F.explode(F.sequence(F.lit(1), n)).alias("_p"))
-    room = F.least(F.coalesce(longest, F.lit(1)), n - F.col("_p") + 1)
-    cands = starts.filter(room >= 2).select("_t", "_p", F.explode(F.sequence(F.lit(2), room)).alias("_n"))
-    cands = cands.withColumn("_s", F.col("_t").substr(F.col("_p"), F.col("_n")))
-    hits = cands.join(words.select(F.col("word").alias("_s")), "_s", "left_semi")
-    best = hits.groupBy("_t", "_p").agg(F.max("_n").alias("_n"))
-    spans = best.groupBy("_t").agg(F.map_from_entries(F.collect_list(F.struct("_p", "_n"))).alias("_m"))
-    walked = texts.join(spans, "_t", "left").select(
-        "_t",
-        F.aggregate(
-            F.sequence(F.lit(1), n),
-            F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("toks")),
-            lambda acc, i: F.when(
-                i == acc["next"],
-                F.struct(
-                    (i + F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(1))).alias("next"),
-                    F.array_append(acc["toks"], F.col("_t").substr(i, F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(1)))).alias("toks"),
-                ),
-            ).otherwise(acc),
-            lambda acc: acc["toks"],
-        ).alias(out),
-    )
-    joined = df.join(walked, df[text] == walked["_t"], "left").drop("_t")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>")))
+        return df.withColumn(out, self.keywords(text) if kept else self.tokens(text))
 
 
 def keyword_occurrences(df: DataFrame, seg: Segmenter, text: str = "title", keep: Iterable[str] = ()) -> DataFrame:

@@ -22,8 +22,6 @@ def dictionary_gaps(crawls: DataFrame, seg: Segmenter, n: int = 100, min_chars:
     more characters are counted by occurrence and by listing. Typical runs are
     words missing from the list.
     """
-    if seg.words is None:
-        raise ValueError("dictionary_gaps needs a word list small enough for a compiled pattern")
     words_only = dictionary_pattern(seg.words, fallback=False)
     blanked = F.regexp_replace(F.col("title"), F.lit(words_only), F.lit(_MARK))
     runs = F.filter(F.split(blanked, r"[^\p{IsHan}]+"), lambda r: F.length(r) >= min_chars)

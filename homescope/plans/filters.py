@@ -12,6 +12,7 @@ from homescope.operators.cleaning import drop_incomplete
 from homescope.operators.tokens import Segmenter
 from homescope.plans.report_aggregates import report_aggregates, reports_from_aggregates
 from homescope.plans.reports import reports_long
+from homescope.session import materialize
 
 
 def apply_filter(
@@ -48,4 +49,5 @@ def filtered_reports(
 ) -> DataFrame:
     """The six reports over the passing rows, stacked in long form (see ``reports_long``)."""
     rows = drop_incomplete(apply_filter(crawls, cities, start, end))
-    return reports_long(reports_from_aggregates(report_aggregates(rows, seg)))
+    # Stored once, since every report reads it.
+    return reports_long(reports_from_aggregates(materialize(report_aggregates(rows, seg), "filtered")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homescope.functions.numeric import div_round_half_away
 from homescope.functions.text import plain_decimal, strip_ws
+from homescope.sources.feed import parsed_line
 from homescope.functions.timecols import seconds_between, utc_date
 from homescope.operators.cleaning import norm_total_price
 from homescope.schema import CRAWL_COLUMNS
@@ -98,7 +99,7 @@ def page_fetch_health(pages: DataFrame) -> DataFrame:
 
 def feed_file_audit(feed: DataFrame) -> DataFrame:
     """Per export file: stored, distinct, repeated, missing and bad lines, and the receive span."""
-    v = F.try_parse_json(F.col("line"))
+    v = parsed_line(F.col("line"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     agg = feed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("stored_lines"),

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homescope.functions.numeric import mean_half_away
-from homescope.functions.text import PRICE_TYPE, plain_decimal
+from homescope.functions.text import EXACT_PRICE_TYPE, plain_decimal
 from homescope.operators.ranking import ordinal_slice, top_k, top_k_with_other
 from homescope.operators.tokens import Segmenter
 from homescope.schema import OTHER_LAYOUT
 
-AGG_SCHEMA = "kind string, k1 string, k2 string, rows bigint, price_sum decimal(28,2), price_n bigint"
+AGG_SCHEMA = "kind string, k1 string, k2 string, rows bigint, price_sum decimal(38,6), price_n bigint"
 
 
 def _rec(kind: str, k1, k2, price) -> F.Column:
@@ -27,7 +27,7 @@ def _rec(kind: str, k1, k2, price) -> F.Column:
         F.lit(kind).alias("kind"),
         k1.cast("string").alias("k1"),
         k2.cast("string").alias("k2"),
-        price.cast(PRICE_TYPE).alias("price"),
+        price.cast(EXACT_PRICE_TYPE).alias("price"),
     )
 
 
@@ -43,7 +43,7 @@ def keyed_records(complete_rows: DataFrame, seg: Segmenter | None, kinds=ALL_KIN
     else:
         base = base.withColumn("words", F.array().cast("array<string>"))
     null = F.lit(None).cast("string")
-    nullp = F.lit(None).cast(PRICE_TYPE)
+    nullp = F.lit(None).cast(EXACT_PRICE_TYPE)
     recs = {
         "city": _rec("city", F.col("city"), null, F.col("p")),
         "orientation_city": _rec("orientation_city", F.col("orientation"), F.col("city"), F.col("p")),
@@ -60,7 +60,7 @@ def aggregate_records(records: DataFrame) -> DataFrame:
     """Per key: rows, exact price sum and count of prices."""
     return records.groupBy("kind", "k1", "k2").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum("price").cast("decimal(28,2)").alias("price_sum"),
+        F.sum("price").cast("decimal(38,6)").alias("price_sum"),
         F.count("price").alias("price_n"),
     )
 

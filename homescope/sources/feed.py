@@ -53,6 +53,14 @@ def _text(v: Column, key: str) -> Column:
     return F.when(t == "STRING", F.try_variant_get(f, "$", "string"))
 
 
+def _plain_digits(number: Column) -> Column:
+    """A number without exponent and closing zeros."""
+    digits = F.format_string("%s", number.try_cast("decimal(38,12)").cast("string"))
+    return F.when(number.try_cast("decimal(38,12)") == 0, "0").when(
+        digits.contains("."), F.regexp_replace(digits, r"\.?0+$", "")
+    )
+
+
 def _text_or_number(v: Column, key: str) -> Column:
     """A JSON string as is, or a JSON number in its shortest decimal form."""
     f, t = _field(v, key)
@@ -60,10 +68,20 @@ def _text_or_number(v: Column, key: str) -> Column:
     return (
         F.when(t == "STRING", s)
         .when((t == "BIGINT") | t.startswith("DECIMAL"), s)
-        .when(t.isin("DOUBLE", "FLOAT"), F.regexp_replace(s, r"\.0$", ""))
+        .when(t.isin("DOUBLE", "FLOAT"), F.coalesce(_plain_digits(s), s))
     )
 
 
+def parsed_line(line: Column) -> Column:
+    """The line as one JSON value, or null if it does not parse or something follows the value.
+
+    The parser stops after the first value, so the line is read as the first of
+    two array elements: the second must still be the added number.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",7]")))
+    return F.when(F.try_variant_get(both, "$[1]", "int") == 7, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def _first_delivery(feed: DataFrame) -> DataFrame:
     """The delivery with the smallest line_id of each (file_name, line_no).
 
@@ -78,7 +96,7 @@ def _first_delivery(feed: DataFrame) -> DataFrame:
 def judged_lines(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Feed rows with the parsed listing columns and ``good`` (an object with an integer id)."""
     rows = _first_delivery(feed) if dedupe else feed
-    v = F.try_parse_json(F.col("line"))
+    v = parsed_line(F.col("line"))
     parsed = rows.withColumn("_v", v)
     vid, tid = _field(F.col("_v"), "id")
     good = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT") & (tid == "BIGINT"), F.lit(False))

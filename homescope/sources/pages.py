@@ -7,6 +7,8 @@ label, the field is empty on the page and null here.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,28 @@ UNIT_CLASSES = ("unit", "unit-price")
 TOTAL_CLASSES = ("total", "total-price")
 _WS = r"[\s\x{3000}]"
 
-# Named HTML entities decoded in extracted text, as (entity, character); '&amp;' last.
-ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&"))
+# Named entities of HTML, without the closing semicolon.
+ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
+
+
+def _character(point: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")
 
 
 def decode_entities(c: Column) -> Column:
-    for ent, ch in ENTITIES:
-        c = F.replace(c, F.lit(ent), F.lit(ch))
-    return c
+    """Text with named and numeric entities replaced by their characters; unknown ones stay as they are."""
+    names = F.create_map(*[F.lit(x) for pair in ENTITIES.items() for x in pair])
+
+    def decoded(part: Column) -> Column:
+        name = F.regexp_extract(part, r"^&([A-Za-z][A-Za-z0-9]*);$", 1)
+        decimal = F.regexp_extract(part, r"^&#([0-9]{1,7});$", 1)
+        hexadecimal = F.regexp_extract(part, r"^&#[xX]([0-9A-Fa-f]{1,6});$", 1)
+        point = F.when(decimal != "", decimal.try_cast("int")).when(hexadecimal != "", F.conv(hexadecimal, 16, 10).try_cast("int"))
+        valid = point.between(1, 0xD7FF) | point.between(0xE000, 0x10FFFF)
+        return F.when(name != "", F.coalesce(F.try_element_at(names, name), part)).when(valid, _character(point)).otherwise(part)
+
+    parts = F.regexp_extract_all(c, F.lit(r"&#?[A-Za-z0-9]+;|&|[^&]+"), F.lit(0))
+    return F.when(c.contains("&"), F.array_join(F.transform(parts, decoded), "")).otherwise(c)
 
 
 def _labelled(html: Column, labels: tuple[str, ...]) -> Column:
