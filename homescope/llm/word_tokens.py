@@ -67,8 +67,8 @@ class WordIds:
         keys = distinct.tolist()
         if len(self._slot) + len(keys) > self._most:
             self._clear()
-        new = [i for i, h in enumerate(keys) if h not in self._slot]
-        self._learn([keys[i] for i in new], [words.word(first[i]) for i in new])
+        new = np.array([i for i, h in enumerate(keys) if h not in self._slot], dtype=np.int64)
+        self._learn([keys[i] for i in new], words.strings(first[new]))
         slot = np.fromiter(map(self._slot.__getitem__, keys), dtype=np.int64, count=len(keys))[which]
         per_word = self._count[slot]
         per_text = np.bincount(words.text, weights=per_word, minlength=len(texts)).astype(np.int64)

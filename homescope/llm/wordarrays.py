@@ -59,8 +59,10 @@ class Words:
     hash: np.ndarray
     texts: int
 
-    def word(self, i: int) -> str:
-        return self.buf[self.start[i]:self.end[i]].tobytes().decode("utf-8", "replace")
+    def strings(self, which: np.ndarray) -> list[str]:
+        """The words at the positions ``which``."""
+        data = self.buf.tobytes()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(self.start[which].tolist(), self.end[which].tolist())]
 
     def counts(self) -> np.ndarray:
         """Number of words of each text."""
