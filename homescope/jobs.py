@@ -14,7 +14,7 @@ from homescope.operators.tokens import Segmenter
 from homescope.plans import approx, dedup, dictionary, filters, history, market, models, panels, publish, quality, reports, sources_merge
 from homescope.sources import feed as feed_source
 from homescope.sources import pages as pages_source
-from homescope.session import run_dir, work_dir
+from homescope.session import Scratch, run_dir, work_dir
 from homescope.sources.report_store import ReportStore
 from homescope.tables import load
 
@@ -259,11 +259,11 @@ def extract_page_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_sources_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge crawls and feed into a snapshot table under a run folder; return the stored snapshot."""
-    out = run_dir(spark, "snapshot")
-    merged = sources_merge.merge_sources_snapshot(_crawls(spark, folder), _feed(spark, folder))
-    merged.write.mode("overwrite").parquet(out)
-    return sources_merge.snapshot_columns(spark.read.parquet(out))
+    """Store the newest crawls as the listing table, merge the feed into it, and return the stored result."""
+    scratch = Scratch(spark, "listings")
+    listings = scratch.store(sources_merge.newest_per_listing(sources_merge.crawl_candidates(_crawls(spark, folder))))
+    merged = scratch.store(sources_merge.merge_into(listings, sources_merge.feed_candidates(_feed(spark, folder))))
+    return sources_merge.snapshot_columns(merged)
 
 
 def source_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,8 +83,3 @@ def ordinal_slice(df: DataFrame, order_by: str, first: int, last: int) -> DataFr
     Planned as one top-k with an offset, not a sort of all rows.
     """
     return df.orderBy(F.col(order_by).asc_nulls_first()).offset(first - 1).limit(last - first + 1)
-
-
-def dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Distinct values of ``col`` numbered from 0 in ascending order (for chart axes)."""
-    return df.select(col).distinct().withColumn(name, (F.row_number().over(Window.orderBy(F.col(col).asc())) - 1).cast("int"))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homescope.functions.numeric import div_round_half_away
-from homescope.operators.ranking import dense_index
 
 PANELS = (
     ("bar_chart_data", "panel_city_volume"),
@@ -56,12 +55,12 @@ def unmapped_cities(by_city: DataFrame, places: DataFrame, suffix: str = "市")
 
 def panel_price_matrix(by_pair: DataFrame) -> DataFrame:
     """Price cells with 0-based axis indices (code-point order) and the shared colour range."""
-    xs = dense_index(by_pair, "orientation", "x_idx")
-    ys = dense_index(by_pair, "city", "y_idx")
-    cells = by_pair.join(xs, "orientation").join(ys, "city")
+    def index(axis: str) -> Column:
+        return (F.dense_rank().over(Window.orderBy(axis)) - 1).cast("int")
+
     whole = Window.partitionBy()
-    return cells.select(
-        "x_idx", "y_idx", "orientation", "city", "avg_price",
+    return by_pair.select(
+        index("orientation").alias("x_idx"), index("city").alias("y_idx"), "orientation", "city", "avg_price",
         F.min("avg_price").over(whole).alias("min_price"),
         F.max("avg_price").over(whole).alias("max_price"),
     )

@@ -23,8 +23,9 @@ from homescope.operators.aggregates import count_by, mean_by
 from homescope.operators.cleaning import drop_incomplete
 from homescope.operators.ranking import ordinal_slice, top_k, top_k_with_other
 from homescope.operators.tokens import Segmenter, keyword_occurrences
-from homescope.sources.console import preview
 from homescope.schema import OTHER_LAYOUT
+from homescope.session import materialize
+from homescope.sources.console import preview
 
 REPORT_NAMES = (
     "listings_by_city",
@@ -87,6 +88,7 @@ def title_keywords_preview(crawls: DataFrame, seg: Segmenter, n: int = 20, show:
     top = top_k(title_keywords(crawls, seg), "total", "word", n, position="position")
     top = top.select(F.col("position").cast("int"), "word", "total")
     if show:
+        top = materialize(top, "preview")
         preview(top, n)
     return top
 

@@ -14,20 +14,20 @@ MERGED_FIELDS = ("city", "layout", "orientation", "build_year", "unit_price", "t
 COMPARED_FIELDS = ("city", "layout", "orientation", "build_year", "unit_price")
 
 
-def merge_candidates(crawls: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every crawl row and every parsed feed row with a crawl time, normalised, with ordering keys."""
-    crawl = with_normalized(
-        crawls.withColumn("source", F.lit("crawl")).withColumn("_src", F.lit(0))
-        .withColumn("_tb", F.unix_micros("ingested_at")),
-        ["listing_id", "source", "crawled_at", "_src", "_tb"],
-    )
-    fed = with_normalized(
-        parse_feed(feed).filter(F.col("crawled_at").isNotNull()).withColumn("source", F.lit("feed"))
-        .withColumn("_src", F.lit(1)).withColumn("_tb", F.col("line_id")),
-        ["listing_id", "source", "crawled_at", "_src", "_tb"],
-    )
-    cols = ["listing_id", "source", "crawled_at", "_src", "_tb", *MERGED_FIELDS]
-    return crawl.select(*cols).unionByName(fed.select(*cols))
+CANDIDATE_COLUMNS = ("listing_id", "source", "crawled_at", "_src", "_tb", *MERGED_FIELDS)
+
+
+def crawl_candidates(crawls: DataFrame) -> DataFrame:
+    """Every crawl row, normalised, with ordering keys."""
+    rows = crawls.withColumn("source", F.lit("crawl")).withColumn("_src", F.lit(0)).withColumn("_tb", F.unix_micros("ingested_at"))
+    return with_normalized(rows, ["listing_id", "source", "crawled_at", "_src", "_tb"]).select(*CANDIDATE_COLUMNS)
+
+
+def feed_candidates(feed: DataFrame) -> DataFrame:
+    """Every parsed feed row with a crawl time, normalised, with ordering keys."""
+    rows = parse_feed(feed).filter(F.col("crawled_at").isNotNull()).withColumn("source", F.lit("feed")).withColumn(
+        "_src", F.lit(1)).withColumn("_tb", F.col("line_id"))
+    return with_normalized(rows, ["listing_id", "source", "crawled_at", "_src", "_tb"]).select(*CANDIDATE_COLUMNS)
 
 
 def newest_per_listing(candidates: DataFrame) -> DataFrame:
@@ -44,17 +44,12 @@ def newest_per_listing(candidates: DataFrame) -> DataFrame:
     return best.select("listing_id", "r.source", "r.crawled_at", "r._src", "r._tb", *[f"r.{c}" for c in MERGED_FIELDS])
 
 
-def merge_sources_snapshot(crawls: DataFrame, feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """One current record per listing from crawls and feed, merged into ``existing`` if given.
+def merge_into(listings: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The listing table ``listings`` with ``candidates`` merged in by listing_id.
 
-    ``existing`` is a stored snapshot with the ordering columns; merging it
-    with new candidates by the same order means an older record never
-    replaces a newer one.
+    Both are compared in the same order, so an older record never replaces a newer one.
     """
-    cands = merge_candidates(crawls, feed)
-    if existing is not None:
-        cands = cands.unionByName(existing.select(*cands.columns))
-    return newest_per_listing(cands)
+    return newest_per_listing(listings.select(*CANDIDATE_COLUMNS).unionByName(candidates))
 
 
 def snapshot_columns(snapshot: DataFrame) -> DataFrame:

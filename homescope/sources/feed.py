@@ -36,6 +36,7 @@ FEED_KEYS = {
 }
 CRAWL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+BAD_COLUMNS = ("line_id", "file_name", "line_no", "received_at", "line")
 PARSED_COLUMNS = (
     "line_id", "listing_id", "city", "layout", "orientation", "build_period", "unit_price", "total_price",
     "title", "crawled_at", "received_at",
@@ -82,7 +83,7 @@ def parsed_line(line: Column) -> Column:
     return F.when(F.try_variant_get(both, "$[1]", "int") == 7, F.try_variant_get(both, "$[0]", "variant"))
 
 
-def _first_delivery(feed: DataFrame) -> DataFrame:
+def first_delivery(feed: DataFrame) -> DataFrame:
     """The delivery with the smallest line_id of each (file_name, line_no).
 
     A grouped minimum combines repeated deliveries map-side, so a file
@@ -95,7 +96,7 @@ def _first_delivery(feed: DataFrame) -> DataFrame:
 
 def judged_lines(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Feed rows with the parsed listing columns and ``good`` (an object with an integer id)."""
-    rows = _first_delivery(feed) if dedupe else feed
+    rows = first_delivery(feed) if dedupe else feed
     v = parsed_line(F.col("line"))
     parsed = rows.withColumn("_v", v)
     vid, tid = _field(F.col("_v"), "id")
@@ -122,7 +123,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 def bad_lines(feed: DataFrame) -> DataFrame:
     """First-delivered lines that are not a JSON object with an integer id."""
-    return judged_lines(feed).filter(~F.col("good")).select("line_id", "file_name", "line_no", "received_at", "line")
+    return judged_lines(feed).filter(~F.col("good")).select(*BAD_COLUMNS)
 
 
 def ingest_json_feed(feed: DataFrame, table_path: str, quarantine_path: str) -> None:

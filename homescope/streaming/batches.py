@@ -1,0 +1,36 @@
+"""Tables that a stream adds to, with one folder for each micro-batch.
+
+A batch writes its own folder and leaves the others alone, so its cost does not
+depend on what is stored. A batch that runs again after a crash rewrites the
+same folder with the same rows. Readers settle what several batches say about
+one key. Each table belongs to one stream checkpoint.
+
+To merge many small batches, write what the table's ``stored_...`` function
+returns into a new folder and read both folders from then on; batches that the
+new folder covers can be deleted at any time, since reading them again changes
+nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+
+def start_batches(
+    stream: DataFrame, table: str, checkpoint: str, rows: Callable[[DataFrame], DataFrame], available_now: bool
+) -> StreamingQuery:
+    """Store ``rows(batch)`` of every micro-batch; with ``available_now`` stop when all that has arrived is stored."""
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        rows(batch).write.mode("overwrite").parquet(f"{table}/batch={epoch_id}")
+
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_batches(spark: SparkSession, tables: tuple[str, ...], schema: str) -> DataFrame:
+    """The rows of all batches in one or more tables."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*tables)

@@ -1,11 +1,7 @@
 """Streaming crawl and distinct-listing counts per UTC crawl day and city.
 
-Structured Streaming keeps one state row per (day, city, listing_id) with its
-record count. Each micro-batch emits the keys it changed (update mode);
-``foreachBatch`` replaces those keys in a key table partitioned by day and
-rewrites the counts of the touched days only, both with dynamic partition
-overwrite. Replacing keys with their running totals makes a replayed batch
-harmless, and late records simply touch an older day.
+Each micro-batch adds its number of records for every (day, city, listing).
+Reading adds the batches up, so late records simply count for an older day.
 """
 
 from __future__ import annotations
@@ -13,59 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from homescope.session import materialize, work_dir
 from homescope.functions.timecols import utc_date
 from homescope.operators.cleaning import norm_city
+from homescope.streaming.batches import read_batches, start_batches
 
+COUNTS_SCHEMA = "day date, city string, listing_id bigint, n bigint"
 
-KEYS_SCHEMA = "city string, listing_id bigint, n bigint, day date"
-COUNTS_SCHEMA = "city string, crawls bigint, listings bigint, day date"
 
+def _batch_counts(crawls: DataFrame) -> DataFrame:
+    return crawls.groupBy(
+        utc_date("crawled_at").alias("day"), norm_city(F.col("city")).alias("city"), "listing_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
 
+def start_daily_city_counts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain the counts in ``table`` from a crawl stream."""
+    return start_batches(stream, table, checkpoint, _batch_counts, available_now)
 
-def start_daily_city_counts(
-    stream: DataFrame, output: str, keys_table: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Maintain ``output`` (day, city, crawls, listings) from a crawl stream."""
-    work_dir(stream.sparkSession)
-    keyed = stream.select(utc_date("crawled_at").alias("day"), norm_city(F.col("city")).alias("city"), "listing_id")
-    state = keyed.groupBy("day", "city", "listing_id").agg(F.count(F.lit(1)).alias("n"))
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select("day", "city", "listing_id", "n")
-        old = _read_or_none(spark, keys_table, KEYS_SCHEMA)
-        if old is not None:
-            touched = old.join(changed.select("day").distinct(), "day", "left_semi")
-            same_key = (
-                (touched["day"] == changed["day"])
-                & touched["city"].eqNullSafe(changed["city"])
-                & (touched["listing_id"] == changed["listing_id"])
-            )
-            kept = touched.join(changed, same_key, "left_anti")
-            merged = kept.select("day", "city", "listing_id", "n").unionByName(changed)
-        else:
-            merged = changed
-        # Written to the work folder first, since the partitions it was read from are overwritten next.
-        merged = materialize(merged, "daily-counts-merge")
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(keys_table)
-        counts = merged.groupBy("day", "city").agg(F.sum("n").alias("crawls"), F.count(F.lit(1)).alias("listings"))
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(output)
-
-    writer = state.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_daily_city_counts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(COUNTS_SCHEMA).parquet(output).select("day", "city", "crawls", "listings")
+def daily_city_counts(spark: SparkSession, table: str) -> DataFrame:
+    """(day, city, crawls, listings) over all records that have arrived."""
+    per_listing = read_batches(spark, (table,), COUNTS_SCHEMA).groupBy("day", "city", "listing_id").agg(F.sum("n").alias("n"))
+    return per_listing.groupBy("day", "city").agg(F.sum("n").alias("crawls"), F.count(F.lit(1)).alias("listings"))

@@ -1,80 +1,42 @@
-"""Continuous, exactly-once parsing of arriving feed lines.
+"""Continuous parsing of arriving feed lines, each line once.
 
-Each micro-batch is judged like the batch ingest (first delivery of a
-(file_name, line_no) within the batch, JSON object with an integer id). A
-line is appended only if its (file_name, line_no) is not yet in either
-output table, so a replayed batch, or a file delivered again later, adds
-nothing. Both tables are partitioned by the export day in the file path;
-the check reads only the days present in the batch.
+Each micro-batch adds its lines, parsed and judged. Of a line that was delivered
+several times, in one batch or in several, the delivery with the smallest
+``line_id`` counts, also if it arrives later than another one. So good and bad
+lines stay in one table until they are read.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from homescope.session import materialize, work_dir
-from homescope.sources.feed import PARSED_COLUMNS, judged_lines
+from homescope.sources.feed import BAD_COLUMNS, PARSED_COLUMNS, first_delivery, judged_lines
+from homescope.streaming.batches import read_batches, start_batches
 
-def _feed_day() -> F.Column:
-    """The export day in the file path, ``feed/<day>/part-...``."""
-    return F.regexp_extract(F.col("file_name"), r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+LINES_SCHEMA = (
+    "line_id bigint, file_name string, line_no int, received_at timestamp, line string, good boolean, listing_id bigint, "
+    "city string, layout string, orientation string, build_period string, unit_price string, total_price string, "
+    "title string, crawled_at timestamp"
+)
 
 
-def _keys(spark: SparkSession, path: str, days: DataFrame) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-    except AnalysisException:
-        return None
-    return df.join(days, "feed_day", "left_semi").select("feed_day", "file_name", "line_no")
+def start_feed_ingest(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain the judged lines in ``table`` from a feed stream."""
+    return start_batches(stream, table, checkpoint, judged_lines, available_now)
 
 
-def start_feed_ingest(
-    stream: DataFrame, table: str, quarantine: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Append parsed rows to ``table`` and bad lines to ``quarantine``, each line once."""
-    work_dir(stream.sparkSession)
+def stored_lines(spark: SparkSession, *tables: str) -> DataFrame:
+    """The first delivery of every line, parsed and judged."""
+    return first_delivery(read_batches(spark, tables, LINES_SCHEMA))
 
-    def append(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        judged = judged_lines(batch).withColumn("feed_day", _feed_day()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            days = judged.select("feed_day").distinct()
-            seen = [k for k in (_keys(spark, table, days), _keys(spark, quarantine, days)) if k is not None]
-            fresh = judged
-            for k in seen:
-                fresh = fresh.join(k, ["feed_day", "file_name", "line_no"], "left_anti")
-            fresh = materialize(fresh, "feed-batch")
-            fresh.filter("good").select(*PARSED_COLUMNS, "file_name", "line_no", "feed_day").write.mode(
-                "append").partitionBy("feed_day").parquet(table)
-            fresh.filter(~F.col("good")).select("line_id", "file_name", "line_no", "received_at", "line", "feed_day").write.mode(
-                "append").partitionBy("feed_day").parquet(quarantine)
-        finally:
-            judged.unpersist()
 
-    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def ingested_listings(spark: SparkSession, *tables: str) -> DataFrame:
+    """Listing rows of the good lines."""
+    return stored_lines(spark, *tables).filter("good").select(*PARSED_COLUMNS)
 
 
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*PARSED_COLUMNS)
-
-
-def compact(spark: SparkSession, table: str, days: list[str] | None = None, files_per_day: int = 1) -> None:
-    """Rewrite export days of an ingested table (all, or ``days``) into ``files_per_day`` files each.
-
-    Micro-batches append small files; run this while the stream is stopped.
-    The rows are first written to the work folder, so the partitions read are
-    not the ones being overwritten, and only the listed days are replaced.
-    """
-    df = spark.read.parquet(table)
-    if days is not None:
-        df = df.filter(F.col("feed_day").isin(list(days)))
-    staged = materialize(df, "feed-compact")
-    out = staged.repartition(max(1, files_per_day), "feed_day") if files_per_day else staged
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_day").parquet(table)
+def quarantined_lines(spark: SparkSession, *tables: str) -> DataFrame:
+    """The lines that are not a JSON object with an integer id."""
+    return stored_lines(spark, *tables).filter("not good").select(*BAD_COLUMNS)

@@ -1,70 +1,25 @@
-"""Incremental current-state listing table keyed by listing_id.
+"""Current-state listing table fed by a crawl stream.
 
-Structured Streaming keeps, per listing, the newest record seen so far: the
-minimum of (-crawled_at, -ingested_at, url, site, ..., title), i.e. latest
-crawl, then latest arrival, then smallest fields with null first. A late,
-older record cannot win. Each micro-batch emits the listings whose winner
-changed; ``foreachBatch`` replaces them in a table partitioned into hash
-buckets of listing_id, rewriting only the touched buckets. Writing the
-state's winners makes a replayed batch harmless.
+Each micro-batch adds its newest record of every listing it holds. The current
+state is the newest of those: latest crawl, then latest arrival, then smallest
+fields with null first. So a late, older record changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from homescope.session import materialize, work_dir
-from homescope.schema import CRAWL_COLUMNS, TIE_BREAK_COLUMNS
+from homescope.operators.current import latest_listings
+from homescope.schema import CRAWL_SCHEMA
+from homescope.streaming.batches import read_batches, start_batches
 
-BUCKETS = 64
 
+def start_snapshot_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain ``table`` from a crawl stream."""
+    return start_batches(stream, table, checkpoint, lambda batch: latest_listings(batch, with_count=False), available_now)
 
-def _bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64("listing_id"), F.lit(n)).cast("int")
 
-
-def newest_record(stream: DataFrame) -> DataFrame:
-    """Running newest record per listing (state of a streaming aggregation)."""
-    key = F.struct(
-        (-F.unix_micros("crawled_at")).alias("_c"), (-F.unix_micros("ingested_at")).alias("_i"),
-        *[F.col(c) for c in TIE_BREAK_COLUMNS], F.col("crawled_at"), F.col("ingested_at"),
-    )
-    return stream.groupBy("listing_id").agg(F.min(key).alias("r")).select(
-        "listing_id", *[F.col(f"r.{c}").alias(c) for c in CRAWL_COLUMNS if c != "listing_id"]
-    )
-
-
-def start_snapshot_upsert(
-    stream: DataFrame, table: str, checkpoint: str, buckets: int = BUCKETS, available_now: bool = True
-) -> StreamingQuery:
-    """Maintain ``table`` (raw crawl columns, one row per listing) from a crawl stream."""
-    work_dir(stream.sparkSession)
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*CRAWL_COLUMNS).withColumn("bucket", _bucket(buckets))
-        try:
-            old = spark.read.parquet(table)
-            old.schema
-        except AnalysisException:
-            old = None
-        if old is not None:
-            touched = old.join(changed.select("bucket").distinct(), "bucket", "left_semi")
-            kept = touched.join(changed.select("listing_id"), "listing_id", "left_anti")
-            merged = kept.select(*CRAWL_COLUMNS, "bucket").unionByName(changed)
-        else:
-            merged = changed
-        merged = materialize(merged, "snapshot-merge")
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-
-    writer = newest_record(stream).writeStream.outputMode("update").foreachBatch(upsert).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*CRAWL_COLUMNS)
+def stored_listings(spark: SparkSession, *tables: str) -> DataFrame:
+    """One row per listing, with the raw crawl columns."""
+    return latest_listings(read_batches(spark, tables, CRAWL_SCHEMA), with_count=False)

@@ -53,12 +53,10 @@ def test_completeness_filter_and_pruning_reach_the_scan(spark):
 def test_city_filter_reaches_the_scan(spark):
     import datetime as dt
 
-    from homescope.operators.tokens import Segmenter
     from homescope.plans import filters
     from homescope.tables import load
     crawls = load(spark, data_dir("sf0.01"), "listing_crawls")
-    seg = Segmenter(["地铁"])
-    plan = plan_of(filters.filtered_reports(crawls, seg, ["临城"], dt.datetime(2026, 4, 1), dt.datetime(2026, 5, 1)))
+    plan = plan_of(filters.apply_filter(crawls, ["临城"], dt.datetime(2026, 4, 1), dt.datetime(2026, 5, 1)))
     assert "In(city, [临城])" in plan or "EqualTo(city,临城)" in plan
     assert "GreaterThanOrEqual(crawled_at" in plan and "LessThan(crawled_at" in plan
 
