@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homescope.llm.bit_plane_clusters import cluster_vectors, with_inertia
 from homescope.llm.nearest_by_cells import largest_products
 from homescope.llm.nearest_by_tiles import nearest_neighbours
 from homescope.llm.packing import pack_documents
@@ -16,6 +18,7 @@ from homescope.llm.similar_documents import similar_groups
 from homescope.llm.site_quality import score_quality
 from homescope.llm.toxicity import score_toxicity
 from homescope.llm.url_filter import judge_urls
+from homescope.llm.vector_codes import compress_vectors, with_label_error
 from homescope.tables import table_path
 
 # Host, beginning of the path, decision.
@@ -87,3 +90,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every vector, what it loses, and a checksum of the codebooks."""
+    codes, codebooks = compress_vectors(_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return with_label_error(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, its distance from the centroid, and the sums of these distances."""
+    return with_inertia(*cluster_vectors(_table(spark, folder, "embeddings")))
