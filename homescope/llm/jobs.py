@@ -16,6 +16,7 @@ from homescope.llm.piece_tokens import encode_documents
 from homescope.llm.sharding import assign_shards
 from homescope.llm.similar_documents import similar_groups
 from homescope.llm.site_quality import score_quality
+from homescope.llm.text_probability import score_texts
 from homescope.llm.toxicity import score_toxicity
 from homescope.llm.url_filter import judge_urls
 from homescope.llm.vector_codes import compress_vectors, with_label_error
@@ -104,3 +105,9 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster of every vector, its distance from the centroid, and the sums of these distances."""
     return with_inertia(*cluster_vectors(_table(spark, folder, "embeddings")))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model learned from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return score_texts(_table(spark, folder, "documents"), held_out)
