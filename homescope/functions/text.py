@@ -18,6 +18,8 @@ PLAIN_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 UNSIGNED_DECIMAL_RE = r"^[0-9]+(\.[0-9]+)?$"
 
 PRICE_TYPE = "decimal(18,2)"
+# Numbers that are multiplied before they are rounded to a price.
+UNROUNDED_TYPE = "decimal(28,12)"
 # Prices while they are compared and summed; narrowed only in output columns.
 EXACT_PRICE_TYPE = "decimal(28,6)"
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homescope.functions.text import PRICE_TYPE, blank_to_null, strip_ws
+from homescope.functions.text import PRICE_TYPE, UNROUNDED_TYPE, blank_to_null, strip_ws
 from homescope.schema import LISTING_FIELDS
 
 # Chinese numerals for bedroom counts 1-7, used to turn '3室2厅' into '三居'.
@@ -104,7 +104,7 @@ def norm_total_price(c: Column) -> Column:
     wan = t.endswith("万")
     num = F.when(wan, t.substr(F.lit(1), F.length(t) - 1)).otherwise(t)
     ok = num.rlike(r"^[0-9]+(\.[0-9]+)?$")
-    return F.when(ok & wan, (num.try_cast("decimal(20,4)") * F.lit(10000)).try_cast(PRICE_TYPE)).when(
+    return F.when(ok & wan, (num.try_cast(UNROUNDED_TYPE) * F.lit(10000)).try_cast(PRICE_TYPE)).when(
         ok, num.try_cast(PRICE_TYPE)
     )
 

@@ -7,12 +7,13 @@ label, the field is empty on the page and null here.
 
 from __future__ import annotations
 
+import json
 from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homescope.functions.text import PRICE_TYPE, blank_to_null
+from homescope.functions.text import PRICE_TYPE, UNROUNDED_TYPE, blank_to_null
 
 # Labels of each field in the two page templates: 所在城市/城市： (city), 房屋户型/户型： (layout),
 # 房屋朝向/朝向： (orientation), 建成年代/年代： (year built).
@@ -37,7 +38,8 @@ def _character(point: Column) -> Column:
 
 def decode_entities(c: Column) -> Column:
     """Text with named and numeric entities replaced by their characters; unknown ones stay as they are."""
-    names = F.create_map(*[F.lit(x) for pair in ENTITIES.items() for x in pair])
+    # One constant, which Spark parses once while it plans the query.
+    names = F.from_json(F.lit(json.dumps(ENTITIES)), "map<string,string>")
 
     def decoded(part: Column) -> Column:
         name = F.regexp_extract(part, r"^&([A-Za-z][A-Za-z0-9]*);$", 1)
@@ -64,7 +66,7 @@ def _class_text(html: Column, classes: tuple[str, ...]) -> Column:
 
 def _first_number(text: Column) -> Column:
     n = F.regexp_extract(text, r"([0-9]+(?:\.[0-9]+)?)", 1)
-    return F.when(n != "", n.try_cast("decimal(20,4)"))
+    return F.when(n != "", n.try_cast(UNROUNDED_TYPE))
 
 
 def extract_page_fields(pages: DataFrame) -> DataFrame:

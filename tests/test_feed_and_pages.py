@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from homescope.sources.feed import FEED_SCHEMA, bad_lines, parse_feed
-from homescope.sources.pages import decode_entities
+from homescope.sources.pages import decode_entities, extract_page_fields
 
 
 def test_only_whole_objects_are_good_lines(spark):
@@ -20,3 +22,12 @@ def test_entities(spark):
     texts = {"a &amp; b&lt;": "a & b<", "85m&sup2;": "85m²", "&#20013;&#x6587;": "中文", "&nope; & x": "&nope; & x", "&amp;lt;": "&lt;", "plain": "plain"}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r[0]: r[1] for r in df.select("t", decode_entities(F.col("t"))).collect()} == texts
+
+
+def test_page_prices_are_rounded_once(spark):
+    html = '<p class="unit-price">单价 8500.12499 元/㎡</p><p class="total-price">总价 1.23456 万</p>'
+    page = spark.createDataFrame(
+        [(1, 2, "u", None, 200, html)], "page_id long, listing_id long, url string, fetched_at timestamp, http_status int, html string"
+    )
+    row = extract_page_fields(page).first()
+    assert (row["unit_price"], row["total_price"]) == (Decimal("8500.12"), Decimal("12345.60"))

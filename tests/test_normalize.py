@@ -19,6 +19,7 @@ ODD = [
     ("柳州", "二居", "东", "2010", "0", "t", "0"),
     ("柳州", "二居", "东", "2010", "   ", "t", " 99 "),
     ("柳州", "二居", "东", "2010", "-5", "t", "1e3"),
+    ("柳州", "二居", "东", "2010", "5000", "t", "1.23456万"),
 ]
 
 WANT = [
@@ -32,6 +33,7 @@ WANT = [
     ("柳州", "二居", "东", 2010, None, "invalid", Decimal("0.00"), "t"),
     ("柳州", "二居", "东", 2010, None, "missing", Decimal("99.00"), "t"),
     ("柳州", "二居", "东", 2010, None, "invalid", None, "t"),
+    ("柳州", "二居", "东", 2010, Decimal("5000.00"), "ok", Decimal("12345.60"), "t"),
 ]
 
 
