@@ -1,8 +1,8 @@
 """Current-state listing table fed by a crawl stream.
 
-Each micro-batch adds its newest record of every listing it holds. The current
-state is the newest of those: latest crawl, then latest arrival, then smallest
-fields with null first. So a late, older record changes nothing.
+Each micro-batch is merged into the stored table by listing. The newest record of
+a listing stays: latest crawl, then latest arrival, then smallest fields with null
+first. So a late, older record changes nothing.
 """
 
 from __future__ import annotations
@@ -12,14 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from homescope.operators.current import latest_listings
 from homescope.schema import CRAWL_SCHEMA
-from homescope.streaming.batches import read_batches, start_batches
+from homescope.streaming.stored_table import StoredTable, start_storing
 
 
-def start_snapshot_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain ``table`` from a crawl stream."""
-    return start_batches(stream, table, checkpoint, lambda batch: latest_listings(batch, with_count=False), available_now)
+def _newest(crawls: DataFrame) -> DataFrame:
+    return latest_listings(crawls, with_count=False)
 
 
-def stored_listings(spark: SparkSession, *tables: str) -> DataFrame:
+def listing_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, CRAWL_SCHEMA, _newest)
+
+
+def start_snapshot_upsert(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain the listing table under ``path`` from a crawl stream."""
+    return start_storing(stream, {listing_table(stream.sparkSession, path): _newest}, checkpoint, available_now)
+
+
+def stored_listings(spark: SparkSession, path: str) -> DataFrame:
     """One row per listing, with the raw crawl columns."""
-    return latest_listings(read_batches(spark, tables, CRAWL_SCHEMA), with_count=False)
+    return listing_table(spark, path).read()

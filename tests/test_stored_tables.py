@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from homescope.operators.cleaning import write_normalized
 from homescope.plans.dedup import near_duplicate_links
 from homescope.plans.sources_merge import crawl_candidates, merge_into, newest_per_listing
@@ -12,6 +15,7 @@ from homescope.schema import CRAWL_SCHEMA
 from homescope.sources.feed import FEED_SCHEMA, ingest_json_feed
 from homescope.streaming import daily_counts, feed_ingest, snapshot
 from homescope.streaming.sources import crawl_stream, feed_stream
+from homescope.streaming.stored_table import StoredTable
 from homescope.operators.tokens import Segmenter
 
 DAY = dt.datetime(2026, 3, 2, 8)
@@ -42,10 +46,10 @@ def test_smaller_line_id_replaces_a_stored_line(spark, scratch_dir):
     deliver(spark, scratch_dir, 1, [line(3, 1, '{"id": 5}'), line(4, 2, "{broken")], FEED_SCHEMA, start)
     assert [(r.line_id, r.listing_id) for r in feed_ingest.ingested_listings(spark, table).collect()] == [(3, 5)]
     assert [r.line_id for r in feed_ingest.quarantined_lines(spark, table).collect()] == [4]
-    # Batches merged into a new folder and read beside the old ones give the same rows.
-    merged = f"{scratch_dir}/merged"
-    feed_ingest.stored_lines(spark, table).write.parquet(merged)
-    assert [r.line_id for r in feed_ingest.ingested_listings(spark, merged, table).collect()] == [3]
+    # A good line that a cut-off delivery had replaced comes back with a still earlier one.
+    deliver(spark, scratch_dir, 2, [line(2, 2, '{"id": 7}')], FEED_SCHEMA, start)
+    assert {(r.line_id, r.listing_id) for r in feed_ingest.ingested_listings(spark, table).collect()} == {(3, 5), (2, 7)}
+    assert feed_ingest.quarantined_lines(spark, table).count() == 0
 
 
 def test_batch_that_was_written_but_not_committed_runs_again(spark, scratch_dir):
@@ -76,6 +80,43 @@ def test_batch_that_was_written_but_not_committed_runs_again(spark, scratch_dir)
     assert state() == expected
 
 
+def total_table(spark, path):
+    """A made-up table of sums."""
+    return StoredTable(spark, path, "k string, n bigint", lambda df: df.groupBy("k").agg(F.sum("n").alias("n")), merged_folders=3)
+
+
+def test_batches_are_merged_and_folders_stay_few(spark, scratch_dir):
+    table = total_table(spark, f"{scratch_dir}/t")
+    assert table.read().count() == 0
+    for batch in range(14):
+        table.add(spark.createDataFrame([("a", 1), (str(batch % 2), 1)], "k string, n bigint"), batch)
+        assert {r.k: r.n for r in table.read().collect()}["a"] == batch + 1
+        assert len(table.committed()[1]) <= 6
+    assert [size for size, _ in table.committed()[1]] == [2, 1, 0, 0]
+    # Every folder on disk is either read or reported as no longer needed.
+    on_disk = {f for f in os.listdir(f"{scratch_dir}/t") if f.startswith("data-")}
+    assert on_disk == {name for _, name in table.committed()[1]} | {os.path.basename(f) for f in table.unused_folders()}
+
+
+def test_crash_before_and_after_a_commit(spark, scratch_dir, monkeypatch):
+    one = spark.createDataFrame([("a", 1)], "k string, n bigint")
+    table = total_table(spark, f"{scratch_dir}/t")
+    table.add(one, 0)
+
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(StoredTable, "_commit", crash)
+        with pytest.raises(OSError):
+            table.add(one, 1)
+    assert table.read().first().n == 1 and len(table.unused_folders()) == 1
+    # The batch runs again, once after the crash and once more after its commit.
+    for _ in range(2):
+        total_table(spark, f"{scratch_dir}/t").add(one, 1)
+        assert table.read().first().n == 2
+
+
 def test_older_record_changes_nothing_in_the_listing_table(spark):
     stored = newest_per_listing(crawl_candidates(spark.createDataFrame([crawl(1, 5, "9000"), crawl(2, 5)], CRAWL_SCHEMA)))
     late = crawl_candidates(spark.createDataFrame([crawl(1, 2, "100"), crawl(2, 6, "8600"), crawl(3, 0)], CRAWL_SCHEMA))
