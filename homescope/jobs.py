@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homescope.operators import current
-from homescope.operators.cleaning import write_normalized
+from homescope.operators.cleaning import drop_incomplete, write_normalized
+from homescope.operators.probable_split import ProbableSplitter, probable_word_counts
+from homescope.operators.ranking import top_k
 from homescope.operators.tokens import Segmenter
-from homescope.plans import approx, dedup, dictionary, filters, history, market, models, panels, publish, quality, reports, sources_merge
+from homescope.plans import (
+    approx, comparables, dedup, dictionary, filters, frontier, history, inventory, market, models, panels, publish, quality, reports, sources_merge,
+)
 from homescope.sources import feed as feed_source
 from homescope.sources import pages as pages_source
 from homescope.session import Scratch, run_dir, work_dir
@@ -319,3 +323,36 @@ def dictionary_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def cross_site_reposts(spark: SparkSession, folder: str) -> DataFrame:
     work_dir(spark)
     return dedup.cross_site_reposts(_current(spark, folder), _segmenter(spark, folder))
+
+
+def probable_title_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty commonest title words when every title is split in its most probable way."""
+    splitter = ProbableSplitter.from_table(load(spark, folder, "segment_words"))
+    return top_k(probable_word_counts(drop_incomplete(_crawls(spark, folder)), splitter), "total", "word", 50)
+
+
+def filtered_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dashboard panels for every city and month, and return them."""
+    rows = filters.filtered_dashboards(_crawls(spark, folder), _segmenter(spark, folder), load(spark, folder, "places"))
+    return publish.publish_filtered_dashboards(rows, ReportStore(path=run_dir(spark, "filtered-dashboards")))
+
+
+def comparable_price_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return comparables.comparable_price_ratio(_current(spark, folder))
+
+
+def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    return frontier.crawl_frontier(_pages(spark, folder), _crawls(spark, folder))
+
+
+def city_inventory_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.city_inventory_daily(_crawls(spark, folder), _current(spark, folder))
+
+
+def raw_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all sources into one listing file and publish the six reports on it."""
+    listings = sources_merge.processed_listings(_crawls(spark, folder), _feed(spark, folder), _pages(spark, folder))
+    root = run_dir(spark, "processed")
+    return publish.publish_processed(
+        listings, f"{root}/listings", load(spark, folder, "segment_words"), ReportStore(path=f"{root}/reports")
+    )

@@ -83,3 +83,9 @@ def ordinal_slice(df: DataFrame, order_by: str, first: int, last: int) -> DataFr
     Planned as one top-k with an offset, not a sort of all rows.
     """
     return df.orderBy(F.col(order_by).asc_nulls_first()).offset(first - 1).limit(last - first + 1)
+
+
+def ordinal_slice_per_group(df: DataFrame, group: str, order_by: str, first: int, last: int) -> DataFrame:
+    """Of each group, the rows at positions ``first``..``last`` (1-based, inclusive) in ascending ``order_by``."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(F.col(order_by).asc_nulls_first()))
+    return df.withColumn("_place", place).filter(F.col("_place").between(first, last)).drop("_place")

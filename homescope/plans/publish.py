@@ -17,7 +17,7 @@ from homescope.plans import panels as P
 from homescope.plans import reports as R
 from homescope.plans.report_aggregates import report_aggregates, reports_from_aggregates
 from homescope.sources.console import preview as show
-from homescope.sources.listing_csv import read_listing_csv
+from homescope.sources.listing_csv import read_listing_csv, write_listing_csv
 from homescope.sources.report_store import ReportStore
 
 # Stored table name of each report.
@@ -30,6 +30,7 @@ REPORT_TABLES = {
     "price_by_city": "city_avg_price",
 }
 BUNDLE_TABLE = "dashboard_bundle"
+FILTERED_TABLE = "filtered_dashboards"
 
 
 def read_complete_csv(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -141,3 +142,21 @@ def publish_all_reports(
         )
         manifest = part if manifest is None else manifest.unionByName(part)
     return manifest
+
+
+def publish_processed(listings: DataFrame, csv_path: str, words: DataFrame, store: ReportStore) -> DataFrame:
+    """Write processed listings as a CSV, store the six reports on them, and return these in long form.
+
+    The reports are computed from the file, so whoever reads it gets the same
+    figures. A rerun replaces the file and the tables.
+    """
+    spark = listings.sparkSession
+    write_listing_csv(listings, csv_path)
+    store_reports(read_complete_csv(spark, csv_path), Segmenter.from_table(words), store, complete=True)
+    return R.reports_long(stored_reports(spark, store)[0])
+
+
+def publish_filtered_dashboards(dashboards: DataFrame, store: ReportStore) -> DataFrame:
+    """Store the panels of all filters as one table, replacing the last ones, and return the stored rows."""
+    store.write(dashboards, FILTERED_TABLE, writers=None)
+    return store.read(dashboards.sparkSession, FILTERED_TABLE)

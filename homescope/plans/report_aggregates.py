@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from homescope.functions.numeric import mean_half_away
 from homescope.functions.text import EXACT_PRICE_TYPE, plain_decimal
-from homescope.operators.ranking import ordinal_slice, top_k, top_k_with_other
+from homescope.operators.ranking import (
+    ordinal_slice, ordinal_slice_per_group, top_k, top_k_per_group, top_k_with_other, top_k_with_other_per_group,
+)
 from homescope.operators.tokens import Segmenter
 from homescope.schema import OTHER_LAYOUT
 
@@ -34,10 +36,10 @@ def _rec(kind: str, k1, k2, price) -> F.Column:
 ALL_KINDS = ("city", "orientation_city", "layout", "build_period", "word")
 
 
-def keyed_records(complete_rows: DataFrame, seg: Segmenter | None, kinds=ALL_KINDS) -> DataFrame:
-    """One record per (row, report key) and per kept title word occurrence."""
+def keyed_records(complete_rows: DataFrame, seg: Segmenter | None, kinds=ALL_KINDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One record per (row, report key) and per kept title word occurrence, with the ``keep`` columns of the row."""
     price = plain_decimal(F.col("unit_price"))
-    base = complete_rows.select("city", "orientation", "layout", "build_period", price.alias("p"), "title")
+    base = complete_rows.select(*keep, "city", "orientation", "layout", "build_period", price.alias("p"), "title")
     if seg is not None and "word" in kinds:
         base = seg.attach(base, "title", "words")
     else:
@@ -53,21 +55,21 @@ def keyed_records(complete_rows: DataFrame, seg: Segmenter | None, kinds=ALL_KIN
     fixed = F.array(*[recs[k] for k in kinds if k in recs])
     if "word" in kinds:
         fixed = F.concat(fixed, F.transform(F.col("words"), lambda w: _rec("word", w, null, nullp)))
-    return base.select(F.explode(fixed).alias("r")).select("r.*")
+    return base.select(*keep, F.explode(fixed).alias("r")).select(*keep, "r.*")
 
 
-def aggregate_records(records: DataFrame) -> DataFrame:
+def aggregate_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per key: rows, exact price sum and count of prices."""
-    return records.groupBy("kind", "k1", "k2").agg(
+    return records.groupBy(*keep, "kind", "k1", "k2").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("price").cast("decimal(38,6)").alias("price_sum"),
         F.count("price").alias("price_n"),
     )
 
 
-def report_aggregates(complete_rows: DataFrame, seg: Segmenter | None, kinds=ALL_KINDS) -> DataFrame:
-    """The keyed aggregate of complete rows for the given report kinds."""
-    return aggregate_records(keyed_records(complete_rows, seg, kinds))
+def report_aggregates(complete_rows: DataFrame, seg: Segmenter | None, kinds=ALL_KINDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The keyed aggregate of complete rows for the given report kinds, for each value of the ``keep`` columns."""
+    return aggregate_records(keyed_records(complete_rows, seg, kinds, keep), keep)
 
 
 def reports_from_aggregates(agg: DataFrame, k: int = 5, words: int = 50, first: int = 35, last: int = 45) -> dict[str, DataFrame]:
@@ -91,3 +93,22 @@ def reports_from_aggregates(agg: DataFrame, k: int = 5, words: int = 50, first:
         "price_by_period_slice": ordinal_slice(periods, "build_period", first, last),
         "price_by_city": city.select(F.col("k1").alias("city"), mean).orderBy("city"),
     }
+
+
+def reports_within(agg: DataFrame, group: str, k: int = 5, words: int = 50, first: int = 35, last: int = 45) -> dict[str, DataFrame]:
+    """The six reports for each value of the ``group`` column of a keyed aggregate; ranks and remainders are taken inside it."""
+    def kind(name: str, *cols: str) -> DataFrame:
+        keys = [F.col(f"k{i}").alias(c) for i, c in enumerate(cols, 1)]
+        mean = mean_half_away(F.col("price_sum"), F.col("price_n")).alias("avg_price")
+        return agg.filter(F.col("kind") == name).select(group, *keys, F.col("rows").alias("total"), mean)
+
+    return {
+        "listings_by_city": kind("city", "city").drop("avg_price"),
+        "price_by_orientation_city": kind("orientation_city", "orientation", "city").drop("total"),
+        "layout_mix": top_k_with_other_per_group(kind("layout", "layout"), group, "layout", "total", k, OTHER_LAYOUT),
+        "title_keywords": top_k_per_group(kind("word", "word"), group, "total", "word", words).select(group, "word", "total"),
+        "price_by_period_slice": ordinal_slice_per_group(
+            kind("build_period", "build_period").drop("total"), group, "build_period", first, last
+        ),
+        "price_by_city": kind("city", "city").drop("total"),
+    }

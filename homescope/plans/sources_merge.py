@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homescope.operators.cleaning import with_normalized
+from homescope.functions.text import blank_to_null
+from homescope.operators.cleaning import norm_city, norm_layout, norm_orientation, with_normalized
 from homescope.operators.current import current_listings
 from homescope.sources.feed import parse_feed
 from homescope.sources.pages import extract_page_fields
@@ -30,6 +31,44 @@ def feed_candidates(feed: DataFrame) -> DataFrame:
     return with_normalized(rows, ["listing_id", "source", "crawled_at", "_src", "_tb"]).select(*CANDIDATE_COLUMNS)
 
 
+def page_candidates(pages: DataFrame) -> DataFrame:
+    """Every listing page with a known listing, its fields in the same form as those of the other sources."""
+    c = F.col
+    fields = {
+        "city": norm_city(c("city")), "layout": norm_layout(c("layout")), "orientation": norm_orientation(c("orientation")),
+        "build_year": c("build_year"), "unit_price": F.when(c("unit_price") > 0, c("unit_price")), "total_price": c("total_price"),
+        "title": blank_to_null(c("title")),
+    }
+    return extract_page_fields(pages).select(
+        "listing_id", F.lit("page").alias("source"), c("fetched_at").alias("crawled_at"), F.lit(2).alias("_src"), c("page_id").alias("_tb"),
+        *[v.alias(k) for k, v in fields.items()],
+    )
+
+
+def newest_fields(candidates: DataFrame) -> DataFrame:
+    """One row per listing with the newest known value of each field, whichever record it comes from.
+
+    Of equally new values, that of the crawl file counts before the feed's and the
+    feed's before the page's, then the smallest. Each field is a grouped minimum, so
+    values are combined before the shuffle.
+    """
+    def newest(field: str) -> Column:
+        value = F.struct((-F.unix_micros("crawled_at")).alias("age"), "_src", F.col(field).alias("value"))
+        return F.min(F.when(F.col(field).isNotNull(), value))["value"].alias(field)
+
+    known = candidates.filter(F.col("listing_id").isNotNull() & F.col("crawled_at").isNotNull())
+    return known.groupBy("listing_id").agg(*[newest(f) for f in MERGED_FIELDS])
+
+
+def processed_listings(crawls: DataFrame, feed: DataFrame, pages: DataFrame) -> DataFrame:
+    """Complete listings put together from all sources, as text columns like those of the crawler's file."""
+    candidates = crawl_candidates(crawls).unionByName(feed_candidates(feed)).unionByName(page_candidates(pages))
+    return newest_fields(candidates).dropna().select(
+        "listing_id", "city", "layout", "orientation", F.col("build_year").cast("string").alias("build_period"),
+        F.col("unit_price").cast("string").alias("unit_price"), F.col("total_price").cast("string").alias("total_price"), "title",
+    )
+
+
 def newest_per_listing(candidates: DataFrame) -> DataFrame:
     """The newest candidate per listing: latest crawl time, crawl before feed, latest arrival, smallest fields.
 
