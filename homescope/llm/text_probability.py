@@ -45,10 +45,12 @@ END_WORD, END_SHAPE = np.uint64(0), SHAPES - 1
 CLASSES = 256
 OWN_CLASSES = 192
 CONTEXTS = CLASSES * CLASSES
-BUCKETS = 8_192
+BUCKETS = 4_096
 ROUNDS = 6
 # Tasks that sum feature counts; the session adds up one table of at most BUCKETS x CLASSES numbers from each.
-LEARNERS = 8
+LEARNERS = 4
+# Characters of text that a task handles at a time; a longer text stands alone.
+CHUNK = 1_000_000
 # Words whose counts every task knows.
 COMMON_WORDS = 65_536
 
@@ -74,7 +76,7 @@ def _over_texts(of_texts: Callable[[list[str | None], pa.RecordBatch], pa.Record
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for begin, end in chunks(texts):
+            for begin, end in chunks(texts, CHUNK):
                 yield of_texts(texts[begin:end], batch.slice(begin, end - begin))
 
     return run
@@ -133,20 +135,20 @@ class ClassModel:
 def _feature_counts(model: ClassModel | None):
     """Counts of each class with each feature: those expected by ``model``, or without one those observed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((BUCKETS, CLASSES))
+        total = np.zeros((BUCKETS, CLASSES), dtype=np.float32)
         for batch in batches:
             context, seen = batch.column("context").to_numpy(), batch.column("seen")
             for at in range(0, len(context), 1_000):
                 some, part = context[at:at + 1_000].astype(np.int64), seen.slice(at, 1_000)
                 pairs = part.flatten()
-                n = np.zeros((len(some), CLASSES))
+                n = np.zeros((len(some), CLASSES), dtype=np.float32)
                 n[np.repeat(np.arange(len(some)), part.value_lengths().to_numpy()), pairs.field("class").to_numpy()] = pairs.field("n").to_numpy()
                 if model:
                     n = np.exp(model.log_probabilities(some)) * n.sum(1, keepdims=True)
                 for bucket in features(some):
                     np.add.at(total, bucket, n)
         used = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_pylist([{"buckets": used.astype(np.int32).tobytes(), "counts": total[used].astype(np.float32).tobytes()}])
+        yield pa.RecordBatch.from_pylist([{"buckets": used.astype(np.int32).tobytes(), "counts": total[used].tobytes()}])
 
     return run
 
@@ -154,7 +156,7 @@ def _feature_counts(model: ClassModel | None):
 def learn_classes(events: DataFrame, share: np.ndarray, rounds: int = ROUNDS) -> ClassModel:
     """The class model for ``events``, (context, seen) with the count of each class after a context."""
     def total(model: ClassModel | None) -> np.ndarray:
-        counts = np.zeros((BUCKETS, CLASSES))
+        counts = np.zeros((BUCKETS, CLASSES), dtype=np.float32)
         for r in events.coalesce(LEARNERS).mapInArrow(_feature_counts(model), "buckets binary, counts binary").collect():
             counts[np.frombuffer(r["buckets"], np.int32)] += np.frombuffer(r["counts"], np.float32).reshape(-1, CLASSES)
         return counts
@@ -164,14 +166,13 @@ def learn_classes(events: DataFrame, share: np.ndarray, rounds: int = ROUNDS) ->
     for _ in range(rounds):
         expected = total(model)
         # The gradient, scaled by how many events it rests on; a few events hardly move a weight.
-        step = (observed - expected) / (observed + expected + 4)
-        model = ClassModel(model.bias, model.weights + step.astype(np.float32))
+        model = ClassModel(model.bias, model.weights + (observed - expected) / (observed + expected + 4))
     return model
 
 
 @dataclass
 class Scorer:
-    """What every task needs to score texts; ``common`` is sorted, and ``log_within`` belongs to classes."""
+    """What every task needs to score texts; ``common`` is sorted and ends with a value that is no word."""
 
     class_of: np.ndarray
     model: ClassModel
@@ -217,6 +218,18 @@ def _classes(by_shape: np.ndarray) -> np.ndarray:
     return class_of
 
 
+def _commonest(words: DataFrame, most: int) -> DataFrame:
+    """(word, n) of at most ``most`` words: as many steps of n, from the highest down, as that allows."""
+    step = F.floor(4 * F.log2("n"))
+    lowest = 4 * 64
+    for r in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # at most 4 * 63 rows
+        most -= r["count"]
+        if most < 0:
+            break
+        lowest = r["step"]
+    return words.filter(step >= lowest).select("word", "n")
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for each document.
 
@@ -232,8 +245,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         F.min("shape").alias("shape"), F.sum("n").alias("n")
     ))
     tokens_of, words_of = np.zeros(SHAPES), np.zeros(SHAPES)
-    for r in words.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():  # at most SHAPES rows
-        tokens_of[r["shape"]], words_of[r["shape"]] = r["n"], r["words"]
+    by_shape = words.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()  # at most SHAPES rows
+    tokens_of[by_shape["shape"].to_numpy()], words_of[by_shape["shape"].to_numpy()] = by_shape["n"].to_numpy(), by_shape["words"].to_numpy()
     class_of = _classes(tokens_of)
     in_class = np.bincount(class_of, weights=tokens_of, minlength=CLASSES)
     different = np.bincount(class_of, weights=words_of, minlength=CLASSES)
@@ -245,10 +258,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     ))
     model = learn_classes(events, (in_class + 1) / (train_tokens + CLASSES))
 
-    common = sorted((r["word"] % 2**64, r["n"]) for r in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "n").collect())
+    common = _commonest(words, COMMON_WORDS).toArrow()
+    hashes, counts = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
+    order = np.argsort(hashes)
     scorer = Scorer(
         class_of, model, np.log10(in_class + different + 1),
-        np.array([w for w, _ in common] + [2**64 - 1], dtype=np.uint64), np.log10([n + 1 for _, n in common] + [1]),
+        np.append(hashes[order], np.uint64(2**64 - 1)), np.log10(np.append(counts[order], 0) + 1),
     )
     scored = scratch.store(rows.mapInArrow(
         _over_texts(scorer),
