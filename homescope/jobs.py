@@ -356,3 +356,25 @@ def raw_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_processed(
         listings, f"{root}/listings", load(spark, folder, "segment_words"), ReportStore(path=f"{root}/reports")
     )
+
+
+def dictionary_coverage_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return dictionary.dictionary_coverage_by_city(_current(spark, folder), _segmenter(spark, folder))
+
+
+def keyword_price_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return comparables.keyword_price_ratio(_current(spark, folder), _segmenter(spark, folder))
+
+
+def new_title_words(spark: SparkSession, folder: str) -> DataFrame:
+    return dictionary.new_title_words(_current(spark, folder), load(spark, folder, "segment_words"))
+
+
+def place_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return dictionary.place_suggestions(unmapped_cities(spark, folder), load(spark, folder, "places"))
+
+
+def homes_from_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Combine all adverts of the same home and store the homes."""
+    store = ReportStore(path=run_dir(spark, "homes"))
+    return publish.publish_homes(_crawls(spark, folder), load(spark, folder, "segment_words"), store)

@@ -7,7 +7,8 @@ vector belongs to the cell of its nearest pivot. A cell is summed up by the
 distances of its nearest members and of its farthest one to the pivot. From
 these summaries alone each query gets a distance within which its k best must
 lie, and it is sent only to cells that reach into that distance. Each cell is
-solved locally, large cells in blocks, and the results are merged.
+solved locally, blocks of its queries with blocks of its members, and the results
+are merged.
 
 Defined results: vectors that are null or hold null or non-finite components take no part;
 vectors of different lengths are not compared; equal scores are ordered by id; a
@@ -28,6 +29,8 @@ from homescope.llm.vectors import BLOCK_ROWS, best, matrix, ranked, usable
 from homescope.session import Scratch
 
 PIVOTS = 64
+# Queries that one task compares with a block of a cell.
+QUERY_ROWS = 4_096
 SCALE = 1024
 
 
@@ -102,10 +105,18 @@ def _search(rows: DataFrame, is_query: Column, k: int, scratch: Scratch) -> Data
                 out.append(pd.DataFrame({"query_id": q, "vec_id": ids[top], "score": scores[top].astype(np.int64)}))
         return pd.concat(out)
 
-    blocks = F.create_map(*[F.lit(int(x)) for pair in zip(cells, parts) for x in pair])
-    data = data.withColumn("part", F.pmod(F.xxhash64("id"), blocks[F.col("cell")]).cast("int"))
-    queries = rows.filter(is_query).mapInPandas(to_reached, "id long, v array<double>, cell int, part int")
-    return queries.groupBy("cell", "part").cogroup(data.groupBy("cell", "part")).applyInPandas(
+    queries = scratch.store(rows.filter(is_query).mapInPandas(to_reached, "id long, v array<double>, cell int, part int"))
+    reached = {r["cell"]: r["count"] for r in queries.filter("part = 0").groupBy("cell").count().collect()}  # at most PIVOTS rows
+    sizes = [(int(c), int(n), -(-reached[c] // QUERY_ROWS)) for c, n in zip(cells, parts) if c in reached]
+    blocks = rows.sparkSession.createDataFrame(sizes, "cell int, parts int, query_blocks int")
+    data = data.join(F.broadcast(blocks), "cell").select(
+        "id", "v", "cell", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)).alias("block"),
+    )
+    queries = queries.join(F.broadcast(blocks), "cell").select(
+        "id", "v", "cell", "part", F.pmod(F.xxhash64("id"), F.col("query_blocks")).cast("int").alias("block")
+    )
+    return queries.groupBy("cell", "part", "block").cogroup(data.groupBy("cell", "part", "block")).applyInPandas(
         solve, "query_id long, vec_id long, score long"
     )
 

@@ -190,8 +190,11 @@ def _links(entries: DataFrame, sets: DataFrame, scratch: Scratch, percent: int)
     now = scratch.store(grouped())
     mixed = now.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("shingle")
     open_entries = now.join(mixed, "shingle")
-    pairs = open_entries.alias("a").join(open_entries.alias("b"), "shingle").filter(
-        (F.col("a.doc") < F.col("b.doc")) & (F.col("a.group") != F.col("b.group")) & _may_link("a", "b", percent)
+    # Of linked sets, the smaller one shares a shingle of a shorter prefix: it has more in common with a larger set than with a smaller one.
+    n = F.col("n")
+    short = open_entries.filter(F.col("place") <= n - F.ceil(2 * percent * n / (100 + percent)) + 1)
+    pairs = short.alias("a").join(open_entries.alias("b"), "shingle").filter(
+        (F.struct("a.n", "a.doc") < F.struct("b.n", "b.doc")) & (F.col("a.group") != F.col("b.group")) & _may_link("a", "b", percent)
     ).select(F.col("a.doc").alias("src"), F.col("b.doc").alias("dst")).distinct()
     return found.unionByName(_verified(pairs, sets, percent))
 

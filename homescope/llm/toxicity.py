@@ -1,23 +1,24 @@
 """Toxicity of texts by a weighted lexicon.
 
 The lexicon holds beginnings of words with a weight: how much likelier a toxic
-document contains a word that begins so. It starts from a few insults and learns
-the rest from labelled documents. All entries are found in one pass over a text
-(Aho-Corasick), after letters that only look different and digits standing for
-letters have been folded. The longest entry at a word counts, so a longer
-beginning or an exception phrase with weight zero switches a shorter entry off.
+document contains a word that begins so. Exception phrases are two words of which
+the first is in the lexicon, though clean documents contain both together no less
+often than toxic ones. Both are learned from labelled documents. All entries are
+found in one pass over a text (Aho-Corasick), after letters that only look different
+and digits standing for letters have been folded. The longest entry at a word
+counts, so an exception phrase, with weight zero, switches its first word off.
 The sum of the weights and the sum for each hundred words give the score.
 
 Defined results: null and empty texts get the score of a text without any match;
-repeated rows get equal scores; without usable labels the starting lexicon and
-the default calibration are used.
+repeated rows get equal scores; without usable labels the lexicon is empty, and all
+texts get the score of the default calibration.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -34,13 +35,8 @@ MOST_TERMS = 5_000
 LEAST_WEIGHT = math.log(20)
 BEGINNINGS = range(3, 9)
 
-# Insults that count before any label is seen.
-INSULTS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "fuck", "idiot", "imbecile", "loser",
-    "moron", "pathetic", "scum", "shit", "slut", "stupid", "trash", "whore", "worthless",
-)
-# Harmless phrases that begin with a word of the lexicon.
-EXCEPTIONS = ("clown fish", "scum of ponds", "trash bag", "trash bin", "trash can", "trash collection")
+# Clean documents that must contain an exception phrase.
+LEAST_EXCEPTIONS = 3
 
 # Letters of other scripts that look like Latin ones, then digits and signs used for letters.
 _LOOKALIKES = dict(zip("авеікмнорсутхѕјԁɡαβεικνορτυχ", "abeikmhopcytxsjdgabeikvoptux"))
@@ -59,30 +55,36 @@ def _beginnings(word: str) -> set[str]:
     return {word[:k] for k in BEGINNINGS if len(word) >= k}
 
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    toxic, clean = Counter(), Counter()
-    for batch in batches:
-        for text, y in zip(batch["text"], batch["y"]):
-            (toxic if y > 0 else clean).update(set().union(*map(_beginnings, set(fold(text).split()))))
-    terms = list(toxic.keys() | clean.keys())
-    yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]})
+def _counted(terms_of: Callable[[list[str]], Iterable[str]]):
+    """Numbers of toxic and clean documents that contain each term of a batch."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        toxic, clean = Counter(), Counter()
+        for batch in batches:
+            for text, y in zip(batch["text"], batch["y"]):
+                (toxic if y > 0 else clean).update(set(terms_of(fold(text).split())))
+        terms = list(toxic.keys() | clean.keys())
+        yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]})
+
+    return run
+
+
+def _term_counts(rows: DataFrame, terms_of: Callable[[list[str]], Iterable[str]]) -> DataFrame:
+    counts = rows.mapInPandas(_counted(terms_of), "term string, toxic long, clean long")
+    return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def learn_lexicon(rows: DataFrame, most: int = MOST_TERMS) -> dict[str, float]:
-    """Weights of word beginnings from labelled texts (text, y); at most ``most`` are learned."""
+    """Weights of word beginnings from labelled texts (text, y), and exception phrases with weight zero; at most ``most`` of each."""
     totals = rows.agg(F.sum("y").alias("toxic"), F.count("*").alias("all")).first()
     toxic_docs = float(totals["toxic"] or 0)
     clean_docs = totals["all"] - toxic_docs
-    lexicon = dict.fromkeys(INSULTS, LEAST_WEIGHT)
     if not toxic_docs or not clean_docs:
-        return lexicon
+        return {}
     toxic, clean, share = F.col("toxic"), F.col("clean"), toxic_docs / totals["all"]
     seen = toxic + clean
     # Likelihood ratio statistic of the term against the share of toxic documents.
     surprise = 2 * (toxic * F.log(toxic / (seen * share)) + F.when(clean > 0, clean * F.log(clean / (seen * (1 - share)))).otherwise(0))
-    counts = rows.mapInPandas(_count_terms, "term string, toxic long, clean long").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-    ).filter(seen >= 3)
+    counts = _term_counts(rows, lambda words: set().union(*map(_beginnings, set(words)))).filter(seen >= 3)
     counts = counts.select(
         "term", "toxic", "clean", (F.log((toxic + 0.5) / (toxic_docs + 1)) - F.log((clean + 0.5) / (clean_docs + 1))).alias("weight"),
         F.when(toxic > 0, surprise).otherwise(0).alias("surprise"),
@@ -92,7 +94,15 @@ def learn_lexicon(rows: DataFrame, most: int = MOST_TERMS) -> dict[str, float]:
     best = counts.filter((F.col("weight") > LEAST_WEIGHT) & (F.col("surprise") > least)).orderBy(F.desc("surprise"), "term").limit(most)
     learned = _without_vague({r["term"]: r for r in best.collect()})
     counts.unpersist()
-    return lexicon | learned
+    exceptions = _term_counts(rows, lambda words: _phrases(words, learned)).filter(
+        (clean >= LEAST_EXCEPTIONS) & ((toxic + 0.5) / (toxic_docs + 1) <= (clean + 0.5) / (clean_docs + 1))
+    )
+    return learned | {r["term"]: 0.0 for r in exceptions.orderBy(F.desc("clean"), "term").limit(most).collect()}
+
+
+def _phrases(words: list[str], lexicon: dict[str, float]) -> Iterator[str]:
+    """Each word that the lexicon knows, with the word after it."""
+    return (f"{first} {second}" for first, second in zip(words, words[1:]) if not lexicon.keys().isdisjoint(_beginnings(first)))
 
 
 def _without_vague(terms: dict[str, Row]) -> dict[str, float]:
@@ -104,9 +114,11 @@ def _without_vague(terms: dict[str, Row]) -> dict[str, float]:
     return {term: r["weight"] for term, r in terms.items() if term not in vague}
 
 
-def automaton(lexicon: dict[str, float], exceptions: tuple[str, ...] = EXCEPTIONS) -> ahocorasick.Automaton:
+def automaton(lexicon: dict[str, float]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for term, weight in (lexicon | dict.fromkeys(exceptions, 0.0)).items():
+    # An automaton needs an entry; no folded text holds this one.
+    found.add_word("\n", 0.0)
+    for term, weight in lexicon.items():
         found.add_word(fold(term), weight)
     found.make_automaton()
     return found

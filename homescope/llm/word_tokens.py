@@ -7,7 +7,9 @@ a worker keeps the ids of the words it has seen.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,8 +77,28 @@ class WordIds:
         return self._ids[ragged(self._start[slot], per_word)], per_text
 
 
+def _cuts_letters_from_signs(rules: dict) -> bool:
+    """Whether a tokenizer's rules fold case and never join letters with other signs than an apostrophe."""
+    normal = [n["type"] for n in (rules["normalizer"] or {}).get("normalizers", [])]
+    steps = [s for s in (rules["pre_tokenizer"] or {}).get("pretokenizers", []) if s["type"] == "Split"]
+    return "Lowercase" in normal and any(
+        s["invert"] and s["pattern"].get("Regex", "").endswith(r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+") for s in steps
+    )
+
+
+# Letters A to Z are of one kind, other ASCII signs of another. An apostrophe and letters of other alphabets stay with their neighbours.
+_KINDS = np.zeros(256, dtype=np.uint8)
+_KINDS[[b for b in range(33, 127) if chr(b) != "'"]] = 2
+_KINDS[[b for b in range(128) if chr(b).isalpha()]] = 1
+
+
 class WordTokens(WordIds):
-    """Ids from a tokenizers file whose tokens never span white space."""
+    """Ids from a tokenizers file whose tokens never span white space.
+
+    Most new words are a known one with a comma or a capital letter. If the tokenizer
+    makes no difference there, texts are cut into lower-case letters and signs, so
+    that fewer words are new, and plain letters go straight to the tokenizer's model.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -84,9 +106,28 @@ class WordTokens(WordIds):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        rules = json.loads(self._tokenizer.to_str())
+        self._fine = _cuts_letters_from_signs(rules)
+        self._special = re.compile("|".join(re.escape(t["content"]) for t in rules["added_tokens"]) or "(?!)", re.IGNORECASE)
+
+    def cut(self, texts: list[str | None]) -> Words:
+        # Tokens that stand for themselves, like an end mark, must reach the tokenizer as they are.
+        if self._fine and not any(t and self._special.search(t) for t in texts):
+            return split_words(texts, kinds=_KINDS)
+        return split_words(texts, lower=False)
 
     def ids_of(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         for at in range(0, len(words), 1000):
             some = words[at:at + 1000]
-            code = self._tokenizer.encode_batch([some], is_pretokenized=True, add_special_tokens=False)[0]
-            yield at, at + len(some), np.array(code.ids, dtype=np.int32), np.array(code.word_ids, dtype=np.int64)
+            plain = [self._fine and w.isascii() and w.isalpha() and w.islower() for w in some]
+            others = [k for k, is_plain in enumerate(plain) if not is_plain]
+            ids, of = [], []
+            for k, word in enumerate(some):
+                if plain[k]:
+                    tokens = self._tokenizer.model.tokenize(word)
+                    ids += [t.id for t in tokens]
+                    of += [k] * len(tokens)
+            code = self._tokenizer.encode_batch([[some[k] for k in others]], is_pretokenized=True, add_special_tokens=False)[0]
+            word_of = np.concatenate([np.array(of, dtype=np.int64), np.array(others, dtype=np.int64)[np.array(code.word_ids, dtype=np.int64)]])
+            order = np.argsort(word_of, kind="stable")
+            yield at, at + len(some), np.array(ids + code.ids, dtype=np.int32)[order], word_of[order]

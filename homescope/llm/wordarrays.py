@@ -82,16 +82,23 @@ def chunks(texts: Sequence[str | None], size: int = 2_000_000) -> Iterator[tuple
         yield begin, len(texts)
 
 
-def split_words(texts: Sequence[str | None], lower: bool = True) -> Words:
-    """The words of ``texts``; null texts have none. ``lower`` folds the letters A to Z."""
+def split_words(texts: Sequence[str | None], lower: bool = True, kinds: np.ndarray | None = None) -> Words:
+    """The words of ``texts``; null texts have none. ``lower`` folds the letters A to Z.
+
+    With ``kinds``, a number for each byte, words are also cut between bytes of the kinds 1 and 2.
+    """
     raw = [t.encode("utf-8", "surrogatepass") if t else b"" for t in texts]
     buf = np.frombuffer(b" ".join([b"", *raw, b""]), dtype=np.uint8)
     if lower:
         buf = _LOWER[buf]
     inside = _IS_WORD[buf]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    start, end = edges[0::2], edges[1::2]
     # The buffer begins and ends with a separator, so edges come in pairs.
+    start, end = edges[0::2], edges[1::2]
+    if kinds is not None:
+        kind = kinds[buf]
+        cuts = np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1
+        start, end = np.sort(np.concatenate([start, cuts])), np.sort(np.concatenate([end, cuts]))
     first = np.cumsum([1, *(len(r) + 1 for r in raw)])
     text = np.searchsorted(first, start, side="right") - 1
     return Words(buf, start, end, text, hash_ranges(buf, start, end), len(raw))

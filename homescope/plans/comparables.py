@@ -1,11 +1,12 @@
-"""Listings against comparable homes: same city and layout, built at about the same time."""
+"""Prices against a fair measure: the median of comparable homes, or of the same city."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homescope.operators.stats import exact_medians
+from homescope.operators.stats import exact_medians, exact_percentiles
+from homescope.operators.tokens import Segmenter
 
 GROUP = ("city", "layout", "build_year")
 
@@ -27,3 +28,15 @@ def comparable_price_ratio(current: DataFrame, years: int = 5) -> DataFrame:
     medians = exact_medians(spread, GROUP, "unit_price", "n", "median_price", "comparables")
     ratio = F.col("unit_price").cast("double") / F.col("median_price")
     return listings.join(medians, list(GROUP)).select("listing_id", "unit_price", "comparables", "median_price", ratio.alias("price_ratio"))
+
+
+def keyword_price_ratio(current: DataFrame, seg: Segmenter) -> DataFrame:
+    """Median price of the listings with a title word, each relative to the median of its city."""
+    listings = current.select("city", "unit_price", "title").dropna()
+    prices = listings.groupBy("city", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    medians = exact_medians(prices, ["city"], "unit_price", "n", "median_price", "listings").select("city", "median_price")
+    relative = F.col("unit_price").cast("double") / F.col("median_price")
+    words = seg.attach(listings, "title", "words").join(medians, "city").select(
+        F.explode(F.array_distinct("words")).alias("word"), relative.alias("relative")
+    )
+    return exact_percentiles(words, ["word"], "relative", {"price_ratio": 0.5}, count_name="listings")

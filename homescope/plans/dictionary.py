@@ -1,13 +1,16 @@
-"""Upkeep of the segmentation word list."""
+"""Upkeep of the word list and of the places: what they miss, and what could be added."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homescope.functions.numeric import div_round_half_away
 from homescope.functions.segment import dictionary_pattern
+from homescope.operators.cleaning import norm_city
 from homescope.operators.ranking import top_k
 from homescope.operators.tokens import Segmenter
+from homescope.session import Scratch
 
 # A character that never occurs in titles, put where a dictionary word was matched.
 _MARK = "\u0001"
@@ -29,3 +32,89 @@ def dictionary_gaps(crawls: DataFrame, seg: Segmenter, n: int = 100, min_chars:
     counts = found.groupBy("run").agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("listing_id").alias("listings"))
     return top_k(counts, "occurrences", "run", n)
 
+
+
+def dictionary_coverage_by_city(current: DataFrame, seg: Segmenter) -> DataFrame:
+    """Share of title characters inside dictionary words, per city and site."""
+    outside = F.regexp_replace(F.col("title"), F.lit(dictionary_pattern(seg.words, fallback=False)), F.lit(""))
+    chars = F.length("title")
+    counts = current.filter(F.col("title").isNotNull()).groupBy("city", "site").agg(
+        F.count(F.lit(1)).alias("titles"), F.sum(chars).alias("chars"), F.sum(chars - F.length(outside)).alias("covered_chars")
+    )
+    return counts.withColumn("coverage_pct", div_round_half_away(F.col("covered_chars") * 100, F.col("chars")))
+
+
+def _sequences(titles: DataFrame, longest: int) -> DataFrame:
+    """(word, left, right, n): sequences of up to ``longest`` Chinese characters with their neighbours, and how often they occur.
+
+    A neighbour that is no Chinese character is empty. Equal titles are cut once.
+    """
+    runs = F.explode(F.regexp_extract_all("title", F.lit(r"[\x{4E00}-\x{9FFF}]+"), F.lit(0))).alias("run")
+    texts = titles.groupBy("title").agg(F.count(F.lit(1)).alias("n")).select("n", runs)
+
+    def sequence(size: int):
+        at = F.col("at")
+        part = F.struct(
+            F.col("run").substr(at, F.lit(size)).alias("word"), F.when(at > 1, F.col("run").substr(at - 1, F.lit(1))).otherwise("").alias("left"),
+            F.col("run").substr(at + size, F.lit(1)).alias("right"),
+        )
+        return F.when(at + size - 1 <= F.length("run"), part)
+
+    places = texts.select("n", "run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("at"))
+    parts = places.select("n", F.explode(F.array_compact(F.array(*[sequence(k) for k in range(1, longest + 1)]))).alias("s"))
+    return parts.groupBy("s.word", "s.left", "s.right").agg(F.sum("n").alias("n"))
+
+
+def new_title_words(
+    current: DataFrame, words: DataFrame, longest: int = 4, occurrences: int = 20, cohesion: float = 10.0, entropy: float = 1.0
+) -> DataFrame:
+    """Likely words of titles that the word list lacks.
+
+    The characters of a word stick together: it occurs ``cohesion`` times as often
+    as its parts would meet by chance, wherever it is cut. And a word stands next to
+    many characters: the entropy of those before it and of those after it is high.
+    """
+    scratch = Scratch(current.sparkSession, "new-words")
+    found = scratch.store(_sequences(current.filter(F.col("title").isNotNull()), longest))
+    counts = scratch.store(found.groupBy("word").agg(F.sum("n").alias("n")))
+    total = counts.filter(F.length("word") == 1).agg(F.sum("n")).scalar()
+    known = words.select("word").distinct()
+    chosen = counts.filter((F.length("word") > 1) & (F.col("n") >= occurrences)).join(known, "word", "left_anti")
+
+    def neighbours(side: str) -> DataFrame:
+        sums = found.groupBy("word", side).agg(F.sum("n").alias("n")).groupBy("word").agg(
+            F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("logs")
+        )
+        return sums.select("word", (F.log("all") - F.col("logs") / F.col("all")).alias(f"{side}_entropy"))
+
+    cut = F.explode(F.sequence(F.lit(1), F.length("word") - 1))
+    cuts = chosen.select("word", "n", cut.alias("at")).select(
+        "word", "n", F.col("word").substr(F.lit(1), F.col("at")).alias("a"), F.col("word").substr(F.col("at") + 1, F.length("word")).alias("b")
+    )
+    parts = [counts.select(F.col("word").alias(side), F.col("n").alias(f"n_{side}")) for side in "ab"]
+    firm = cuts.join(parts[0], "a").join(parts[1], "b").groupBy("word").agg(
+        F.max("n").alias("occurrences"), F.min(F.col("n") * total / (F.col("n_a") * F.col("n_b"))).alias("cohesion")
+    ).filter(F.col("cohesion") >= cohesion)
+    return firm.join(neighbours("left"), "word").join(neighbours("right"), "word").filter(
+        (F.col("left_entropy") >= entropy) & (F.col("right_entropy") >= entropy)
+    )
+
+
+def place_suggestions(unmapped: DataFrame, places: DataFrame, suffix: str = "市") -> DataFrame:
+    """Places whose name is the same as that of an unmapped city, or one character away; only the nearest.
+
+    Two names at most one edit apart are equal after taking at most one character
+    from each. So the names are joined on what is left of them, not with all places.
+    """
+    def shortened(name: str):
+        at = F.sequence(F.lit(1), F.length(name))
+        without = F.transform(at, lambda k: F.concat(F.col(name).substr(F.lit(1), k - 1), F.col(name).substr(k + 1, F.length(name))))
+        return F.explode(F.array_distinct(F.concat(F.array(name), without))).alias("rest")
+
+    names = unmapped.select("city", "total", F.concat(norm_city(F.col("city")), F.lit(suffix)).alias("name")).filter(F.col("name").isNotNull())
+    known = places.select("place").filter(F.col("place") != "").distinct()
+    near = names.select("*", shortened("name")).join(known.select("place", shortened("place")), "rest").select(
+        "city", "total", "place", F.levenshtein("name", "place").alias("distance")
+    ).filter(F.col("distance") <= 1).distinct()
+    nearest = near.groupBy("city").agg(F.min("distance").alias("distance"))
+    return near.join(nearest, ["city", "distance"]).select("city", "total", "place", "distance")

@@ -12,10 +12,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homescope.operators.current import current_listings
 from homescope.operators.tokens import Segmenter
 from homescope.plans import panels as P
 from homescope.plans import reports as R
+from homescope.plans.dedup import home_of_listings, homes_from_listings
 from homescope.plans.report_aggregates import report_aggregates, reports_from_aggregates
+from homescope.session import materialize
 from homescope.sources.console import preview as show
 from homescope.sources.listing_csv import read_listing_csv, write_listing_csv
 from homescope.sources.report_store import ReportStore
@@ -31,6 +34,7 @@ REPORT_TABLES = {
 }
 BUNDLE_TABLE = "dashboard_bundle"
 FILTERED_TABLE = "filtered_dashboards"
+HOMES_TABLE, HOME_OF_LISTING_TABLE = "homes", "home_of_listing"
 
 
 def read_complete_csv(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -160,3 +164,12 @@ def publish_filtered_dashboards(dashboards: DataFrame, store: ReportStore) -> Da
     """Store the panels of all filters as one table, replacing the last ones, and return the stored rows."""
     store.write(dashboards, FILTERED_TABLE, writers=None)
     return store.read(dashboards.sparkSession, FILTERED_TABLE)
+
+
+def publish_homes(crawls: DataFrame, words: DataFrame, store: ReportStore) -> DataFrame:
+    """Store which listing belongs to which home, and the homes; return the homes. A rerun replaces both tables."""
+    spark = crawls.sparkSession
+    current = materialize(current_listings(crawls), "current")
+    store.write(home_of_listings(current, Segmenter.from_table(words)), HOME_OF_LISTING_TABLE, writers=None)
+    store.write(homes_from_listings(store.read(spark, HOME_OF_LISTING_TABLE), current, crawls), HOMES_TABLE, writers=None)
+    return store.read(spark, HOMES_TABLE)

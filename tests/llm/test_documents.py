@@ -18,7 +18,7 @@ from homescope.llm.piece_tokens import encode_documents
 from homescope.llm.sharding import assign_shards
 from homescope.llm.similar_documents import similar_groups
 from homescope.llm.site_quality import score_quality
-from homescope.llm.toxicity import THRESHOLD, automaton, fold, score_toxicity
+from homescope.llm.toxicity import THRESHOLD, automaton, fold, learn_lexicon, score_toxicity
 from homescope.session import materialize
 from tests.conftest import data_dir
 
@@ -137,13 +137,37 @@ def test_shards_are_even_and_numbered(docs):
 
 
 def test_lexicon_folds_lookalikes_and_skips_exceptions():
-    terms = automaton({"idiot": 3.0, "trash": 3.0})
+    terms = automaton({"idiot": 3.0, "trash": 3.0, "trash can": 0.0})
     weigh = lambda text: sum(w for _, w in terms.iter_long(fold(text)))
     # Insults written with digits and Cyrillic letters, made up for the test.
     assert weigh("You 1D10T!") == 3 and weigh("іdіоt, trash") == 6
     assert weigh("put it in the trash can") == 0 and weigh("idyll") == 0
 
 
+def test_lexicon_and_exceptions_come_from_labels(spark):
+    # Insults and their harmless uses, made up for the test.
+    toxic = [f"you are a blorp number {i}" for i in range(60)] + ["blorp off now"] * 20
+    clean = [f"a green blorp fish swims in lake {i}" for i in range(8)] + [f"nothing to see here {i}" for i in range(600)]
+    rows = spark.createDataFrame([(t, 1.0) for t in toxic] + [(t, 0.0) for t in clean], "text string, y double")
+    lexicon = learn_lexicon(rows)
+    assert lexicon["blorp fish"] == 0 and any("blorp".startswith(t) and w > 2 for t, w in lexicon.items())
+    weigh = lambda text: sum(w for _, w in automaton(lexicon).iter_long(fold(text)))
+    assert weigh("what a BL0RP!") > 2 and weigh("a blorp fish") == 0
+    assert learn_lexicon(rows.filter("y = 0")) == {} and list(automaton({}).iter_long(fold("blorp"))) == []
+
+
+def test_scores_of_odd_texts(spark):
+    folder = data_dir("sf0.01")
+    labelled, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    rows = [(-1, None), (-2, ""), (-3, " \n"), (-4, "word " * 200_000), (-5, "word " * 200_000), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "null as lang", "null as source", "1 as score")
+    both = labelled.select("doc_id", "text", "lang", "source").selectExpr("*", "1 as score").unionByName(docs)
+    for scored in (score_toxicity(both, labels), score_quality(both, labels)):
+        got = {r["doc_id"]: r["score"] for r in scored.filter("doc_id is null or doc_id < 0").collect()}
+        assert set(got) == {i for i, _ in rows} and all(0 <= s <= 1 for s in got.values())
+        assert got[-1] == got[-2] == got[-3] and got[-4] == got[-5]
+
+
 def test_scores_on_held_out_rows(spark):
     folder = data_dir("sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
