@@ -9,9 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folder that takes all folders of runs made inside a ``temporary_tables`` block.
+_block: ContextVar[str | None] = ContextVar("block", default=None)
+
 
 def work_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (set for local sessions where it is unset)."""
@@ -30,7 +36,24 @@ def work_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the work folder for one run of a job."""
-    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_block.get() or work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, label: str = "step") -> Iterator[None]:
+    """Delete the intermediate tables made inside the block when it ends; results must be stored elsewhere by then."""
+    folder = run_dir(spark, label)
+    outer = _block.set(folder)
+    try:
+        yield
+    finally:
+        _block.reset(outer)
+        _delete(spark, folder)
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
@@ -61,5 +84,4 @@ class Scratch:
 
     def remove(self) -> None:
         """Delete this run's tables, once nothing reads them any more."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _delete(self.spark, self.folder)
