@@ -14,7 +14,7 @@ from homescope.llm.packing import pack_documents
 from homescope.llm.similar_documents import similar_groups
 from homescope.llm.site_quality import score_quality
 from homescope.llm.toxicity import score_toxicity
-from homescope.session import Scratch
+from homescope.session import Scratch, materialize, temporary_tables
 from homescope.tables import table_path
 
 
@@ -23,7 +23,8 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rejected ids. These are stored first, so that Spark knows their size and need not shuffle texts for a few ids."""
+    return docs.join(materialize(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +40,9 @@ def drop_junk(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id, once."""
     kept = _without(docs, similar_groups(docs).filter("doc_id != component_id"))
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    repeated = materialize(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"), "repeated")
+    one_each = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return _without(kept, repeated).unionByName(one_each)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,9 +59,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table; each stage's result is written before the next reads it."""
-    scratch = Scratch(spark, "corpus")
+    """All stages over the documents table; each stage's result is written before the next reads it, and deleted after that."""
     docs = spark.read.parquet(table_path(folder, "documents"))
-    for _, stage in STAGES:
-        docs = scratch.store(stage(spark, docs, folder))
+    before = None
+    for name, stage in STAGES:
+        result = Scratch(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            docs = result.store(stage(spark, docs, folder))
+        if before:
+            before.remove()
+        before = result
     return docs

@@ -10,6 +10,9 @@ the best possible piece is stored as the way back.
 
 A word here is a run of spaces with the characters up to the next space; no
 piece spans two words. Characters without a piece become pieces for their bytes.
+Long words are cut into overlapping windows of equal length, which advance
+together too. Whether two pieces stay apart depends on nothing around them, so the
+results of two windows can be joined after any piece that both contain.
 
 Defined results: null and empty texts have no ids and decode to an empty text; repeated rows get
 equal ids; the model's own sign for a space decodes as a space.
@@ -18,6 +21,7 @@ equal ids; the model's own sign for a space decodes as a space.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NONE = -1
 # Characters whose new words are encoded together.
 CHARACTERS = 4_000_000
+# Length of the windows of longer words, from one beginning to the next, and how many advance together.
+WINDOW, STEP = 128, 64
+ROWS = 50_000
 
 
 def _points(text: str) -> np.ndarray:
@@ -90,14 +97,26 @@ class PieceModel:
 
     def _merged(self, parts: list[str]) -> tuple[list[str], tuple[str, str] | None]:
         """Neighbours joined by the best score, the first of equals, until none makes a piece; and the last two joined."""
-        last = None
-        while True:
-            scores = [self._merge_score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            if not scores or max(scores) == -np.inf:
-                return parts, last
-            k = scores.index(max(scores))
-            last = parts[k], parts[k + 1]
-            parts = [*parts[:k], parts[k] + parts[k + 1], *parts[k + 2:]]
+        parts, n, last = list(parts), len(parts), None
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+
+        def joint(i: int) -> list[tuple[float, int, str, str]]:
+            score = self._merge_score.get(parts[i] + parts[after[i]]) if i >= 0 and after[i] < n else None
+            return [] if score is None else [(-score, i, parts[i], parts[after[i]])]
+
+        joints = [j for i in range(n) for j in joint(i)]
+        heapify(joints)
+        while joints:
+            _, i, a, b = heappop(joints)
+            k = after[i]
+            if parts[i] == a and k < n and parts[k] == b:
+                last = a, b
+                parts[i], parts[k], after[i] = a + b, "", after[k]
+                if after[k] < n:
+                    before[after[k]] = i
+                for j in joint(i) + joint(before[i]):
+                    heappush(joints, j)
+        return [p for p in parts if p], last
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Symbol with each hash, or -1."""
@@ -131,8 +150,8 @@ class PieceModel:
             rows, x, y, x_until, y_until = rows[go], x[go], y[go], x_until[go], y_until[go]
         return apart
 
-    def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols of words of one length (rows of code points): symbols of all words in order, and the word of each."""
+    def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols of words of one length (rows of code points) in order, the word of each, and where it begins there."""
         n, length = words.shape
         prefix = np.zeros((n, length + 1), dtype=np.uint64)
         values = mix(words.astype(np.uint64) + np.uint64(1))
@@ -158,7 +177,38 @@ class PieceModel:
             word = word[at[word] > 0]
         word, start, symbol = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((start, word))
-        return self._with_bytes(symbol[order], words[word[order], start[order]].astype(np.int64), word[order])
+        return symbol[order], word[order], start[order]
+
+    def encode(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of one length, and the word of each."""
+        symbol, word, start = self.search(words)
+        return self._with_bytes(symbol, words[word, start].astype(np.int64), word)
+
+    def encode_long(self, words: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each word; all are longer than ``WINDOW``."""
+        points = [_points(w) for w in words]
+        begins = [np.append(np.arange(0, len(p) - WINDOW, STEP), len(p) - WINDOW) for p in points]
+        windows = np.concatenate([np.lib.stride_tricks.sliding_window_view(p, WINDOW)[b] for p, b in zip(points, begins)])
+        found = [self.search(windows[at:at + ROWS]) for at in range(0, len(windows), ROWS)]
+        symbol, start = (np.concatenate([f[k] for f in found]) for k in (0, 2))
+        window = np.concatenate([f[1] + k * ROWS for k, f in enumerate(found)])
+        ends = np.searchsorted(window, np.arange(1, len(windows)))
+        pieces = iter(zip(np.split(symbol, ends), np.split(start, ends)))
+        for text, p, b in zip(words, points, begins):
+            joined = self._joined([(s, at + first) for first, (s, at) in zip(b, pieces)])
+            yield np.array(self.scalar(text)) if joined is None else self._with_bytes(joined[0], p[joined[1]].astype(np.int64), joined[0])[0]
+
+    def _joined(self, parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Symbols and their places from those of overlapping windows; nothing if two neighbours have no symbol in common."""
+        out, begin = [], 0
+        for (symbol, at), (next_symbol, next_at) in zip(parts, parts[1:]):
+            _, mine, theirs = np.intersect1d(at[begin:] * len(self.hash) + symbol[begin:], next_at * len(self.hash) + next_symbol, return_indices=True)
+            if not len(mine):
+                return None
+            out.append((symbol[begin:begin + mine[-1] + 1], at[begin:begin + mine[-1] + 1]))
+            begin = theirs[-1] + 1
+        out.append((parts[-1][0][begin:], parts[-1][1][begin:]))
+        return np.concatenate([s for s, _ in out]), np.concatenate([a for _, a in out])
 
     def _with_bytes(self, symbol: np.ndarray, point: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids, with characters that have none replaced by their UTF-8 bytes."""
@@ -206,12 +256,15 @@ class PieceTokens(WordIds):
         size = np.array([*map(len, words)])
         # Pieces for runs of spaces are not ordered like the others; words with a run are few.
         runs = np.array([w.startswith(SPACE * 2) for w in words])
-        found = [(np.array(x, dtype=np.int32), np.full(len(x), k)) for k in np.flatnonzero(runs) for x in [self.model.scalar(words[k])]]
-        for length in np.unique(size[~runs]):
+        long = np.flatnonzero((size > WINDOW) & ~runs)
+        whole = [(k, self.model.scalar(words[k])) for k in np.flatnonzero(runs)]
+        whole += zip(long, self.model.encode_long([words[k] for k in long])) if len(long) else []
+        found = [(np.array(x, dtype=np.int32), np.full(len(x), k)) for k, x in whole]
+        for length in np.unique(size[(size <= WINDOW) & ~runs]):
             mine = np.flatnonzero((size == length) & ~runs)
-            for at in range(0, len(mine), 50_000):
-                part = mine[at:at + 50_000]
-                ids, word = self.model.search(_points("".join(words[k] for k in part)).reshape(len(part), length))
+            for at in range(0, len(mine), ROWS):
+                part = mine[at:at + ROWS]
+                ids, word = self.model.encode(_points("".join(words[k] for k in part)).reshape(len(part), length))
                 found.append((ids, part[word]))
         ids, word = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(word, kind="stable")

@@ -5,7 +5,9 @@ each document a probability of being good. A site, and a section of a site, get
 a posterior share of good documents: their own mean, shrunk towards the level
 above by a strength estimated from how much groups differ. Sparse sections so
 follow their site, and sparse sites the whole collection. A document's odds are
-its own evidence times the odds of its section relative to the whole.
+its own evidence times the odds of its section relative to the whole. The record
+of its site and section is that of the other documents there, so that its own
+evidence counts once.
 
 Defined results: a null or empty text has neutral signs of its own and is judged by its
 size and site; null sites and sections form groups of their own; repeated rows
@@ -71,19 +73,22 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _shrunk(groups: DataFrame, mean: str, above: str) -> Column:
-    """Mean of a group with ``n`` documents pulled towards ``above``.
+def _strength(groups: DataFrame) -> float:
+    """How many documents the level above counts for in groups with ``n`` documents, ``good`` of them, below a share ``above``.
 
-    The strength is the variance within groups over the variance between them
-    (method of moments); equal groups are pulled all the way.
+    It is the variance within groups over the variance between them (method of
+    moments); equal groups are pulled all the way.
     """
-    gap = F.col(mean) - F.col(above)
-    within = F.col(above) * (1 - F.col(above))
+    gap = F.col("good") / F.col("n") - F.col("above")
+    within = F.col("above") * (1 - F.col("above"))
     m = groups.agg(F.sum(F.col("n") * gap * gap).alias("spread"), F.sum(within).alias("chance"),
                    F.sum(F.col("n") * within).alias("within"), F.sum("n").alias("n")).first()
     between = max(((m["spread"] or 0) - (m["chance"] or 0)) / (m["n"] or 1), 1e-6)
-    strength = max((m["within"] or 0) / (m["n"] or 1) / between, 1.0)
-    return (F.col("n") * F.col(mean) + strength * F.col(above)) / (F.col("n") + strength)
+    return max((m["within"] or 0) / (m["n"] or 1) / between, 1.0)
+
+
+def _shrunk(good: Column, n: Column, above: Column, strength: float) -> Column:
+    return (good + strength * above) / (n + strength)
 
 
 def score_quality(
@@ -109,15 +114,20 @@ def score_quality(
 
     sections = scratch.store(judged.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("evidence").alias("good")))
     whole = sections.agg(F.sum("good") / F.sum("n")).first()[0] or 0.5
-    sites = sections.groupBy("site").agg(F.sum("n").alias("n"), (F.sum("good") / F.sum("n")).alias("mean")).withColumn("whole", F.lit(whole))
-    sites = sites.select("site", _shrunk(sites, "mean", "whole").alias("site_share"))
-    parts = sections.alias("p").join(sites.alias("s"), F.col("p.site").eqNullSafe(F.col("s.site"))).select(
-        "p.site", "section", "n", (F.col("good") / F.col("n")).alias("mean"), "site_share"
-    )
-    parts = scratch.store(parts.select("site", "section", "site_share", _shrunk(parts, "mean", "site_share").alias("section_share")))
-    odds = _logit(F.col("evidence")) + _logit(F.col("section_share")) - _logit(F.lit(whole))
-    return judged.alias("d").join(
+    sites = scratch.store(sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good")))
+    of_sites = _strength(sites.select(F.col("site_n").alias("n"), F.col("site_good").alias("good"), F.lit(whole).alias("above")))
+    parts = scratch.store(sections.alias("p").join(sites.alias("s"), F.col("p.site").eqNullSafe(F.col("s.site"))).select(
+        "p.site", "section", "n", "good", "site_n", "site_good"
+    ))
+    of_sections = _strength(parts.withColumn("above", _shrunk(F.col("site_good"), F.col("site_n"), F.lit(whole), of_sites)))
+
+    own = F.col("evidence")
+    others = judged.alias("d").join(
         parts.alias("p"), F.col("d.site").eqNullSafe(F.col("p.site")) & F.col("d.section").eqNullSafe(F.col("p.section"))
-    ).select("doc_id", "evidence", "site_share", "section_share", (1 / (1 + F.exp(-odds))).alias("score")).withColumn(
+    ).withColumn("site_share", _shrunk(F.col("site_good") - own, F.col("site_n") - 1, F.lit(whole), of_sites)).withColumn(
+        "section_share", _shrunk(F.col("good") - own, F.col("n") - 1, F.col("site_share"), of_sections)
+    )
+    odds = _logit(own) + _logit(F.col("section_share")) - _logit(F.lit(whole))
+    return others.select("doc_id", "evidence", "site_share", "section_share", (1 / (1 + F.exp(-odds))).alias("score")).withColumn(
         "keep", F.col("score") >= KEEP_FROM
     )

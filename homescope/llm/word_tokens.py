@@ -2,7 +2,7 @@
 
 For tokenizers that never join text across white space, the ids of a text are
 the ids of its words in order. Words repeat far more often than they are new, so
-a worker keeps the ids of the words it has seen.
+a worker keeps the ids of the words it has seen, and of the most used ones once there are too many.
 """
 
 from __future__ import annotations
@@ -31,15 +31,23 @@ class WordIds:
 
     def __init__(self, most: int = 600_000):
         self._most = most
-        self._clear()
-
-    def _clear(self) -> None:
         self._slot: dict[int, int] = {}
-        self._start = np.zeros(1024, dtype=np.int64)
-        self._count = np.zeros(1024, dtype=np.int64)
+        self._start, self._count, self._uses = (np.zeros(1024, dtype=np.int64) for _ in range(3))
         self._ids = np.zeros(4096, dtype=np.int32)
         self._used = 0
 
+    def _forget(self) -> None:
+        """Keep the most used words, a quarter of those allowed."""
+        have = len(self._slot)
+        kept = np.sort(np.argsort(-self._uses[:have], kind="stable")[:self._most // 4])
+        hashes = np.fromiter(self._slot, dtype=np.uint64, count=have)[kept]
+        count = self._count[kept]
+        ids = self._ids[ragged(self._start[kept], count)]
+        self._slot = dict(zip(hashes.tolist(), range(len(kept))))
+        self._start[:len(kept)], self._count[:len(kept)], self._uses[:len(kept)] = np.cumsum(count) - count, count, self._uses[kept]
+        self._uses[len(kept):] = 0
+        self._ids[:len(ids)], self._used = ids, len(ids)
+
     def cut(self, texts: list[str | None]) -> Words:
         return split_words(texts, lower=False)
 
@@ -53,7 +61,7 @@ class WordIds:
             first = len(self._slot)
             have = first + end - begin
             if have > len(self._start):
-                self._start, self._count = (np.resize(a, 2 * have) for a in (self._start, self._count))
+                self._start, self._count, self._uses = (np.pad(a, (0, 2 * have - len(a))) for a in (self._start, self._count, self._uses))
             if self._used + len(ids) > len(self._ids):
                 self._ids = np.resize(self._ids, 2 * (self._used + len(ids)))
             self._count[first:have] = count
@@ -65,13 +73,15 @@ class WordIds:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text."""
         words = self.cut(texts)
-        distinct, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
+        distinct, first, which, times = np.unique(words.hash, return_index=True, return_inverse=True, return_counts=True)
         keys = distinct.tolist()
         if len(self._slot) + len(keys) > self._most:
-            self._clear()
+            self._forget()
         new = np.array([i for i, h in enumerate(keys) if h not in self._slot], dtype=np.int64)
         self._learn([keys[i] for i in new], words.strings(first[new]))
-        slot = np.fromiter(map(self._slot.__getitem__, keys), dtype=np.int64, count=len(keys))[which]
+        slot = np.fromiter(map(self._slot.__getitem__, keys), dtype=np.int64, count=len(keys))
+        self._uses[slot] += times
+        slot = slot[which]
         per_word = self._count[slot]
         per_text = np.bincount(words.text, weights=per_word, minlength=len(texts)).astype(np.int64)
         return self._ids[ragged(self._start[slot], per_word)], per_text

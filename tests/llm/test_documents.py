@@ -6,7 +6,9 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
+from math import log
 
 import numpy as np
 import pytest
@@ -14,11 +16,12 @@ import pytest
 import corpus_pipeline
 from homescope.llm.histogram_packing import nonnegative_least_squares, plan
 from homescope.llm.packing import WINDOW, pack_documents
-from homescope.llm.piece_tokens import encode_documents
-from homescope.llm.sharding import assign_shards
+from homescope.llm.piece_tokens import PieceModel, PieceTokens, encode_documents
+from homescope.llm.sharding import assign_shards, best_fit_decreasing, fewest_bytes
 from homescope.llm.similar_documents import similar_groups
 from homescope.llm.site_quality import score_quality
 from homescope.llm.toxicity import THRESHOLD, automaton, fold, learn_lexicon, score_toxicity
+from homescope.llm.word_tokens import WordTokens
 from homescope.session import materialize
 from tests.conftest import data_dir
 
@@ -70,7 +73,7 @@ def test_empty_tables(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     results = [similar_groups(none), assign_shards(none), score_toxicity(none, labels), score_quality(none, labels)]
     if TOKENIZERS:
-        results.append(pack_documents(none, f"{TOKENIZERS}/word_bpe_49k.json"))
+        results += [pack_documents(none, f"{TOKENIZERS}/word_bpe_49k.json"), encode_documents(none, f"{TOKENIZERS}/piece_bpe_32k.model")]
     assert [r.count() for r in results] == [0] * len(results)
 
 
@@ -122,6 +125,52 @@ def test_piece_ids_equal_the_library(docs):
         assert r["ids"] == library.encode(texts[r["doc_id"]] or "") and r["exact"]
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_long_words_have_the_library_ids():
+    import sentencepiece
+
+    path = f"{TOKENIZERS}/piece_bpe_32k.model"
+    library, model, dice = sentencepiece.SentencePieceProcessor(model_file=path), PieceModel(path), random.Random(3)
+    parts = ["a", "b", "th", "er", "日", "本", "é", "0", "--", "ing", "  "]
+    texts = [" " * 100_000, "a" * 100_000, "".join(dice.choices(parts[:-1], k=50_000))]
+    texts += ["".join(dice.choices(parts, weights=[9] * 10 + [0.1], k=dice.randint(60, 500))) for _ in range(200)]
+    ids, count = PieceTokens(model).encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(count)[:-1])] == library.encode(texts)
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_forgotten_words_are_encoded_again():
+    tokens, model = WordTokens(f"{TOKENIZERS}/word_bpe_49k.json"), WordTokens(f"{TOKENIZERS}/word_bpe_49k.json")
+    tokens._most = 40
+    texts = [f"the house {i} of number{i % 7} and {'x' * (i % 30)}" for i in range(300)]
+    for at in range(0, 300, 10):
+        some = texts[at:at + 10] + texts[:3]
+        assert [x.tolist() for x in tokens.encode(some)] == [x.tolist() for x in model.encode(some)]
+        assert len(tokens._slot) < 80
+
+
+def naive_best_fit(sizes: list[int], capacity: int) -> list[int]:
+    room, bins = [], []
+    for size in sizes:
+        fits = [(left, k) for k, left in enumerate(room) if left >= size]
+        k = min(fits)[1] if fits else len(room)
+        room = room if fits else [*room, capacity]
+        room[k] -= size
+        bins.append(k)
+    return bins
+
+
+def test_best_fit_equals_a_full_scan_and_is_near_the_optimum():
+    dice = random.Random(6)
+    for _ in range(60):
+        sizes = sorted((dice.randint(1, 60) for _ in range(40)), reverse=True)
+        assert best_fit_decreasing(sizes, 97) == naive_best_fit(sizes, 97)
+        few = sizes[::5]
+        fullest = lambda bins: max(sum(s for s, b in zip(few, bins) if b == k) for k in range(3))
+        # 1.22 is the proven bound of searching for the smallest capacity this way.
+        assert fullest(fewest_bytes(few, 3)) <= 1.22 * min(map(fullest, product(range(3), repeat=len(few))))
+
+
 def test_shards_are_even_and_numbered(docs):
     texts = made_up_texts()[:-1]
     rows = assign_shards(docs.filter(f"doc_id < {len(texts)}"), shards=4).collect()
@@ -144,6 +193,56 @@ def test_lexicon_folds_lookalikes_and_skips_exceptions():
     assert weigh("put it in the trash can") == 0 and weigh("idyll") == 0
 
 
+def test_lexicon_matches_equal_a_search_at_every_place():
+    dice = random.Random(9)
+    words = ["".join(dice.choices("abc", k=dice.randint(1, 5))) for _ in range(60)]
+    lexicon = {w: len(w) + 0.5 for w in words[:15]} | {f"{a} {b}": 0.0 for a, b in zip(words, words[5:20])}
+    terms = automaton(lexicon)
+    for _ in range(300):
+        text, at, total = fold(" ".join(dice.choices(words, k=30))), 0, 0.0
+        while at < len(text):
+            here = [t for t in lexicon if text.startswith(f" {t}", at)]
+            longest = max(here, key=len, default="")
+            total += lexicon.get(longest, 0)
+            at += len(longest) + 1
+        assert sum(w for _, w in terms.iter_long(text)) == total
+
+
+def expected_shares(rows: list) -> dict[int, tuple[float, float]]:
+    """Site and section share of each document, from the evidence of the others there."""
+    n, good = Counter(), defaultdict(float)
+    for r in rows:
+        for group in ((), (r["source"],), (r["source"], r["lang"])):
+            n[group] += 1
+            good[group] += r["evidence"]
+    whole = good[()] / n[()]
+
+    def strength(size: int, above) -> float:
+        groups = [(n[g], good[g] / n[g], above(g)) for g in n if len(g) == size]
+        within = sum(k * a * (1 - a) for k, _, a in groups) / len(rows)
+        between = (sum(k * (m - a) ** 2 for k, m, a in groups) - sum(a * (1 - a) for _, _, a in groups)) / len(rows)
+        return max(within / max(between, 1e-6), 1.0)
+
+    pulled = lambda total, k, above, by: (total + by * above) / (k + by)
+    sites = strength(1, lambda g: whole)
+    sections = strength(2, lambda g: pulled(good[g[:1]], n[g[:1]], whole, sites))
+    out = {}
+    for r in rows:
+        site, section, own = (r["source"],), (r["source"], r["lang"]), r["evidence"]
+        above = pulled(good[site] - own, n[site] - 1, whole, sites)
+        out[r["doc_id"]] = above, pulled(good[section] - own, n[section] - 1, above, sections)
+    return out
+
+
+def test_site_record_leaves_out_the_document_itself(spark):
+    labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet")
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").selectExpr("*", "1 as evidence", "2 as n", "3 as site")
+    scored = score_quality(docs, labels).join(docs.select("doc_id", "source", "lang"), "doc_id").collect()
+    want = expected_shares(scored)
+    assert len(scored) == docs.count()
+    assert all((r["site_share"], r["section_share"]) == pytest.approx(want[r["doc_id"]]) for r in scored)
+
+
 def test_lexicon_and_exceptions_come_from_labels(spark):
     # Insults and their harmless uses, made up for the test.
     toxic = [f"you are a blorp number {i}" for i in range(60)] + ["blorp off now"] * 20
@@ -151,6 +250,9 @@ def test_lexicon_and_exceptions_come_from_labels(spark):
     rows = spark.createDataFrame([(t, 1.0) for t in toxic] + [(t, 0.0) for t in clean], "text string, y double")
     lexicon = learn_lexicon(rows)
     assert lexicon["blorp fish"] == 0 and any("blorp".startswith(t) and w > 2 for t, w in lexicon.items())
+    has = lambda texts, term: sum(any(w.startswith(term) for w in fold(t).split()) for t in texts)
+    share = lambda texts, term: (has(texts, term) + 0.5) / (len(texts) + 1)
+    assert all(w == pytest.approx(log(share(toxic, t) / share(clean, t))) for t, w in lexicon.items() if w)
     weigh = lambda text: sum(w for _, w in automaton(lexicon).iter_long(fold(text)))
     assert weigh("what a BL0RP!") > 2 and weigh("a blorp fish") == 0
     assert learn_lexicon(rows.filter("y = 0")) == {} and list(automaton({}).iter_long(fold("blorp"))) == []

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -64,13 +67,61 @@ def test_url_verdicts(spark):
     got = {(r["host"], r["path"]): (r["rule"], r["verdict"]) for r in judge_urls(table, rules).collect()}
     assert got[("www.bad.test", "/x/1")] == ("bad.test/x/", "block") and got[("other.test", "/copy")] == (None, "block")
     assert got[("other.test", "/plain")] == (None, "allow") and got[("", "")] == (None, "allow") and got[("a.test", "")] == (None, "allow")
-    assert got[("deep.ok.bad.test", "/x/")] in {("ok.bad.test/", "allow"), ("bad.test/x/", "block")}
+    assert got[("deep.ok.bad.test", "/x/")] == ("ok.bad.test/", "allow")
     allowed = rules.union(spark.createDataFrame([("free.test", "/", "allow")], rules.schema))
     got = {r["page_id"]: r["verdict"] for r in judge_urls(table, allowed).collect()}
     # An explicit allow in the group outweighs the block for pages without a rule of their own.
     assert (got[2], got[3]) == ("allow", "allow")
 
 
+def split_address(url: str | None) -> tuple[str, str, str]:
+    found = re.match(r"(?s).*?://([^/?#]*)([^?#]*)(\?[^#]*)?", url or "")
+    return (found[1].lower(), found[2], found[3] or "") if found else ("", "", "")
+
+
+def expected_verdicts(pages: list[tuple], rules: list[tuple]) -> dict[int, tuple]:
+    def best(url):
+        host, path, _ = split_address(url)
+        fits = [(len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return max(fits)[2:] if fits else (None, None)
+
+    group = {}
+
+    def top(a):
+        while group.setdefault(a, a) != a:
+            a = group[a]
+        return a
+
+    for _, url, html in pages:
+        host, path, query = split_address(url)
+        if host:
+            named = re.search('href="([^"]+)"', html or "")
+            kept = [q for q in query[1:].split("&") if q and not q.startswith("utm_")]
+            usual = host.removeprefix("www.") + path.rstrip("/") + ("?" + "&".join(kept) if kept else "")
+            for other in [usual, *("".join(split_address(n)) for n in ([named[1]] if named else []))]:
+                group[top("".join((host, path, query)))] = top(other)
+    decided = {}
+    for _, url, _ in pages:
+        if best(url)[1] and split_address(url)[0]:
+            decided.setdefault(top("".join(split_address(url))), set()).add(best(url)[1])
+    shared = {g: "allow" if "allow" in v else "block" for g, v in decided.items()}
+    return {i: (*split_address(u)[:2], best(u)[0], best(u)[1] or shared.get(top("".join(split_address(u))), "allow")) for i, u, _ in pages}
+
+
+def test_url_verdicts_equal_a_plain_version(spark):
+    dice = random.Random(12)
+    hosts, paths = ["a.test", "www.a.test", "B.a.test", "c.test", "www.c.test", "d.test"], ["", "/", "/en", "/en/x", "/en/x/", "/fr/y"]
+    address = lambda: f"http://{dice.choice(hosts)}{dice.choice(paths)}{dice.choice(['', '', '?q=1', '?utm_source=k', '?q=1&utm_source=k'])}"
+    pages = [(i, address(), dice.choice([None, "", f'<link rel="canonical" href="{address()}">'])) for i in range(60)] + [(60, None, None), (61, "x", "")]
+    for _ in range(3):
+        rules = [(h, p, dice.choice(["allow", "block"])) for h in ("test", "a.test", "b.a.test", "c.test") for p in dice.sample(["/", "/en", "/fr/"], 1)]
+        table = spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "'x' as host", "0 as address", "'y' as verdict")
+        listed = spark.createDataFrame(rules, "host string, path string, decision string")
+        got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judge_urls(table, listed).collect()}
+        assert got == expected_verdicts(pages, rules)
+    assert judge_urls(table.limit(0), listed).count() == 0
+
+
 def test_audit_finds_exactly_the_damage(spark):
     # Records and their damage are made up for the test.
     rows = [(f"f{k % 3}", 1000 * k, f"record {k}".encode()) for k in range(400)] + [("f9", 0, None), ("f9", 5, b"")]
@@ -78,4 +129,6 @@ def test_audit_finds_exactly_the_damage(spark):
     schema = "file string, offset long, payload binary"
     a, b = spark.createDataFrame(rows, schema), spark.createDataFrame(damaged, schema)
     assert sorted(map(tuple, audit_copies(a, b).collect())) == [("f2", 5000, "altered"), ("f2", 77_000, "missing"), ("new", 3, "added")]
+    more = a.selectExpr("*", "1 as hash", "'x' as range", "2 as level")
+    assert audit_copies(more, b).count() == 3
     assert audit_copies(a, a).count() == 0 and audit_copies(a.limit(0), b.limit(0)).count() == 0
