@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 from homescope.llm.histogram_packing import Layout, plan
 from homescope.llm.word_tokens import WordTokens, ragged
-from homescope.llm.wordarrays import chunks
+from homescope.llm.wordarrays import text_chunks
 from homescope.session import Scratch
 
 UNIT = 64
@@ -65,9 +65,8 @@ def _tokenized(path: str, end_id: int):
         part = TaskContext.get().partitionId()
         windows, units, tails = 0, np.zeros(UNIT, np.int64), np.zeros(UNIT, np.int64)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for begin, end in chunks(texts):
-                ids, total = _encoder(path).encode(texts[begin:end])
+            for begin, end, texts in text_chunks(batch.column(1)):
+                ids, total = _encoder(path).encode(texts)
                 ids, total = np.insert(ids, np.cumsum(total), end_id), total + 1
                 full, unit, tail = _kinds(total)
                 yield pa.RecordBatch.from_arrays([

@@ -29,13 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homescope.llm.word_tokens import WordIds, ragged
-from homescope.llm.wordarrays import Words, chunks, hash_ranges, mix
+from homescope.llm.wordarrays import Words, hash_ranges, mix, text_chunks
 
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NONE = -1
-# Characters whose new words are encoded together.
-CHARACTERS = 4_000_000
+# Bytes of text whose new words are encoded together.
+BYTES = 4_000_000
 # Length of the windows of longer words, from one beginning to the next, and how many advance together.
 WINDOW, STEP = 128, 64
 ROWS = 50_000
@@ -285,9 +285,7 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = PieceTokens(model)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for begin, end in chunks(texts, CHARACTERS):
-                part = texts[begin:end]
+            for begin, end, part in text_chunks(batch.column(1), BYTES):
                 ids, count = tokens.encode(part)
                 back = tokens.decode(ids, count)
                 yield pa.RecordBatch.from_arrays([

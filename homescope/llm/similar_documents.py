@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from homescope.llm.wordarrays import chunks, mix, shingles, split_words
+from homescope.llm.wordarrays import mix, shingles, split_words, text_chunks
 from homescope.operators.graph import connected_components
 from homescope.session import Scratch
 
@@ -59,10 +59,10 @@ def _spare(n):
     return n // 10 + 1
 
 
-def _sets(texts: list[str | None], size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
     """(first row, sorted distinct shingle hashes of each text) for pieces of a batch."""
-    for begin, end in chunks(texts):
-        words = split_words(texts[begin:end])
+    for begin, end, part in text_chunks(texts):
+        words = split_words(part)
         text, value = shingles(words, size)
         order = np.argsort(text, kind="stable")
         bounds = np.searchsorted(text[order], np.arange(1, end - begin))
@@ -80,7 +80,7 @@ def _summaries(size: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
+            ids, texts = batch.column(0), batch.column(1)
             for begin, sets in _sets(texts, size):
                 n = np.array([len(s) for s in sets], dtype=np.int64)
                 keep = n - _least_overlap(n, percent) + _spare(n)
@@ -103,7 +103,7 @@ def _signature(s: np.ndarray) -> np.ndarray:
 def _full_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
+            ids, texts = batch.column(0), batch.column(1)
             for begin, sets in _sets(texts, size):
                 marks = np.stack([_signature(s) for s in sets])
                 yield pa.RecordBatch.from_arrays(

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homescope.llm.wordarrays import Words, chunks, mix, split_words
+from homescope.llm.wordarrays import Words, mix, split_words, text_chunks
 from homescope.session import Scratch
 
 # Words of at most SHORT bytes have a shape of their own, others that of their last ENDING bytes.
@@ -49,8 +49,6 @@ BUCKETS = 4_096
 ROUNDS = 6
 # Tasks that sum feature counts; the session adds up one table of at most BUCKETS x CLASSES numbers from each.
 LEARNERS = 4
-# Characters of text that a task handles at a time; a longer text stands alone.
-CHUNK = 1_000_000
 # Words whose counts every task knows.
 COMMON_WORDS = 65_536
 
@@ -75,9 +73,8 @@ def _over_texts(of_texts: Callable[[list[str | None], pa.RecordBatch], pa.Record
     """A task that cuts its batches into chunks of a bounded size; the text is the first column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for begin, end in chunks(texts, CHUNK):
-                yield of_texts(texts[begin:end], batch.slice(begin, end - begin))
+            for begin, end, texts in text_chunks(batch.column(0)):
+                yield of_texts(texts, batch.slice(begin, end - begin))
 
     return run
 

@@ -18,16 +18,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from homescope.llm.labelled import SAMPLE_ROWS, held_out, training_rows
 from homescope.llm.logistic import fit_logistic, sigmoid
+from homescope.llm.wordarrays import text_chunks
 
 THRESHOLD = 0.3
 MOST_TERMS = 5_000
@@ -124,7 +126,7 @@ def automaton(lexicon: dict[str, float]) -> ahocorasick.Automaton:
     return found
 
 
-def _evidence(texts: pd.Series, lexicon: ahocorasick.Automaton) -> np.ndarray:
+def _evidence(texts: Sequence[str | None], lexicon: ahocorasick.Automaton) -> np.ndarray:
     """Sum of weights, and sum for each hundred words, both on a log scale."""
     out = np.zeros((len(texts), 2))
     for i, text in enumerate(texts):
@@ -150,14 +152,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_ROWS
     if known["y"].nunique() > 1:
         weights = fit_logistic(known[["total", "density"]].to_numpy(), (known["y"] > 0).to_numpy(dtype=float))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = automaton(lexicon)
         for batch in batches:
-            x = _evidence(batch["text"], terms)
-            p = sigmoid(x @ weights[:-1] + weights[-1])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": p,
-                                "predicted": (p >= THRESHOLD).astype("int32")})
-
-    return docs.select("doc_id", "text", held_out().alias("held_out")).mapInPandas(
+            for begin, end, texts in text_chunks(batch.column("text")):
+                p = sigmoid(_evidence(texts, terms) @ weights[:-1] + weights[-1])
+                rows = batch.slice(begin, end - begin)
+                yield pa.RecordBatch.from_arrays(
+                    [rows["doc_id"], rows["held_out"], pa.array(p), pa.array((p >= THRESHOLD).astype(np.int32))],
+                    names=["doc_id", "held_out", "score", "predicted"],
+                )
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out().alias("held_out")).mapInArrow(
         score, "doc_id long, held_out boolean, score double, predicted int"
     )

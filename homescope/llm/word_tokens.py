@@ -31,21 +31,18 @@ class WordIds:
 
     def __init__(self, most: int = 600_000):
         self._most = most
-        self._slot: dict[int, int] = {}
-        self._start, self._count, self._uses = (np.zeros(1024, dtype=np.int64) for _ in range(3))
+        # For each word, in order of the hashes: where its ids begin, how many they are, and how often the word was used.
+        self._hash = np.zeros(0, dtype=np.uint64)
+        self._start, self._count, self._uses = (np.zeros(0, dtype=np.int64) for _ in range(3))
         self._ids = np.zeros(4096, dtype=np.int32)
         self._used = 0
 
     def _forget(self) -> None:
         """Keep the most used words, a quarter of those allowed."""
-        have = len(self._slot)
-        kept = np.sort(np.argsort(-self._uses[:have], kind="stable")[:self._most // 4])
-        hashes = np.fromiter(self._slot, dtype=np.uint64, count=have)[kept]
-        count = self._count[kept]
-        ids = self._ids[ragged(self._start[kept], count)]
-        self._slot = dict(zip(hashes.tolist(), range(len(kept))))
-        self._start[:len(kept)], self._count[:len(kept)], self._uses[:len(kept)] = np.cumsum(count) - count, count, self._uses[kept]
-        self._uses[len(kept):] = 0
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[:self._most // 4])
+        ids = self._ids[ragged(self._start[kept], self._count[kept])]
+        self._hash, self._count, self._uses = self._hash[kept], self._count[kept], self._uses[kept]
+        self._start = np.cumsum(self._count) - self._count
         self._ids[:len(ids)], self._used = ids, len(ids)
 
     def cut(self, texts: list[str | None]) -> Words:
@@ -55,31 +52,32 @@ class WordIds:
         """(from, to, ids, word): ids of words[from:to], and the position of the word that each belongs to."""
         raise NotImplementedError
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        for begin, end, ids, word in self.ids_of(words):
-            count = np.bincount(word, minlength=end - begin)
-            first = len(self._slot)
-            have = first + end - begin
-            if have > len(self._start):
-                self._start, self._count, self._uses = (np.pad(a, (0, 2 * have - len(a))) for a in (self._start, self._count, self._uses))
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each new word begin, and how many they are."""
+        counts = [np.zeros(0, dtype=np.int64)]
+        begin = self._used
+        for first, last, ids, word in self.ids_of(words):
+            counts.append(np.bincount(word, minlength=last - first))
             if self._used + len(ids) > len(self._ids):
                 self._ids = np.resize(self._ids, 2 * (self._used + len(ids)))
-            self._count[first:have] = count
-            self._start[first:have] = self._used + np.cumsum(count) - count
             self._ids[self._used:self._used + len(ids)] = ids
             self._used += len(ids)
-            self._slot.update(zip(hashes[begin:end], range(first, have)))
+        count = np.concatenate(counts)
+        return begin + np.cumsum(count) - count, count
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text."""
         words = self.cut(texts)
         distinct, first, which, times = np.unique(words.hash, return_index=True, return_inverse=True, return_counts=True)
-        keys = distinct.tolist()
-        if len(self._slot) + len(keys) > self._most:
+        if len(self._hash) + len(distinct) > self._most:
             self._forget()
-        new = np.array([i for i, h in enumerate(keys) if h not in self._slot], dtype=np.int64)
-        self._learn([keys[i] for i in new], words.strings(first[new]))
-        slot = np.fromiter(map(self._slot.__getitem__, keys), dtype=np.int64, count=len(keys))
+        at = np.searchsorted(self._hash, distinct)
+        new = np.append(self._hash, np.uint64(0))[at] != distinct
+        new[at == len(self._hash)] = True
+        start, count = self._learn(words.strings(first[new]))
+        columns = (self._hash, distinct[new]), (self._start, start), (self._count, count), (self._uses, np.zeros_like(count))
+        self._hash, self._start, self._count, self._uses = (np.insert(old, at[new], more) for old, more in columns)
+        slot = at + np.cumsum(new) - new
         self._uses[slot] += times
         slot = slot[which]
         per_word = self._count[slot]

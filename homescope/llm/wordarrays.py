@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATORS = b" \t\n\x0b\x0c\r"
@@ -69,7 +71,7 @@ class Words:
         return np.bincount(self.text, minlength=self.texts)
 
 
-def chunks(texts: Sequence[str | None], size: int = 2_000_000) -> Iterator[tuple[int, int]]:
+def chunks(texts: Sequence[str | None], size: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` with about ``size`` characters each; a longer text stands alone."""
     begin = total = 0
     for i, t in enumerate(texts):
@@ -82,6 +84,17 @@ def chunks(texts: Sequence[str | None], size: int = 2_000_000) -> Iterator[tuple
         yield begin, len(texts)
 
 
+def text_chunks(column: pa.Array, size: int = 1_000_000) -> Iterator[tuple[int, int, list[str | None]]]:
+    """(from, to, texts) for ranges of a column with about ``size`` bytes each; only one range at a time is held as strings."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < len(ends):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield begin, end, column.slice(begin, end - begin).to_pylist()
+        begin = end
+
+
 def split_words(texts: Sequence[str | None], lower: bool = True, kinds: np.ndarray | None = None) -> Words:
     """The words of ``texts``; null texts have none. ``lower`` folds the letters A to Z.
 

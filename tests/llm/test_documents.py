@@ -146,7 +146,7 @@ def test_forgotten_words_are_encoded_again():
     for at in range(0, 300, 10):
         some = texts[at:at + 10] + texts[:3]
         assert [x.tolist() for x in tokens.encode(some)] == [x.tolist() for x in model.encode(some)]
-        assert len(tokens._slot) < 80
+        assert len(tokens._hash) < 80
 
 
 def naive_best_fit(sizes: list[int], capacity: int) -> list[int]:
