@@ -14,7 +14,8 @@ from homescope.operators.probable_split import ProbableSplitter, probable_word_c
 from homescope.operators.ranking import top_k
 from homescope.operators.tokens import Segmenter
 from homescope.plans import (
-    approx, comparables, dedup, dictionary, filters, frontier, history, inventory, market, models, panels, publish, quality, reports, sources_merge,
+    approx, comparables, dedup, dictionary, filters, frontier, history, inventory, market, models, panels, publish, quality, reports, similar,
+    sources_merge,
 )
 from homescope.sources import feed as feed_source
 from homescope.sources import pages as pages_source
@@ -378,3 +379,7 @@ def homes_from_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Combine all adverts of the same home and store the homes."""
     store = ReportStore(path=run_dir(spark, "homes"))
     return publish.publish_homes(_crawls(spark, folder), load(spark, folder, "segment_words"), store)
+
+
+def similar_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return similar.similar_listings(_current(spark, folder))

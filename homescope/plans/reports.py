@@ -113,10 +113,11 @@ def all_reports(crawls: DataFrame, seg: Segmenter, complete: bool = False) -> di
     }
 
 
-def reports_long(reports: dict[str, DataFrame]) -> DataFrame:
-    """The six reports stacked in one table: report, k1, k2, total, avg_price, position."""
+def reports_long(reports: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The six reports stacked in one table: the ``keep`` columns, report, k1, k2, total, avg_price, position."""
     def shape(name: str, df: DataFrame, k1: str, k2=None, total=None, avg=None, pos=None) -> DataFrame:
         return df.select(
+            *keep,
             F.lit(name).alias("report"),
             F.col(k1).cast("string").alias("k1"),
             (F.col(k2) if k2 else F.lit(None)).cast("string").alias("k2"),

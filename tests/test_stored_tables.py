@@ -13,7 +13,8 @@ from homescope.plans.dedup import near_duplicate_links
 from homescope.plans.sources_merge import crawl_candidates, merge_into, newest_per_listing
 from homescope.schema import CRAWL_SCHEMA
 from homescope.sources.feed import FEED_SCHEMA, ingest_json_feed
-from homescope.streaming import daily_counts, feed_ingest, snapshot
+from homescope.plans.reports import all_reports, reports_long
+from homescope.streaming import daily_counts, feed_ingest, report_updates, snapshot
 from homescope.streaming.sources import crawl_stream, feed_stream
 from homescope.streaming.stored_table import StoredTable
 from homescope.operators.tokens import Segmenter
@@ -149,3 +150,31 @@ def test_links_between_near_duplicates_grow_with_the_listings(spark):
         return near_duplicate_links(df.withColumn("unit_price", df.unit_price.cast("decimal(18,2)")), seg).count()
 
     assert links(400) < 11 * links(40)
+
+
+def test_report_changes_add_up_to_each_days_reports(spark, scratch_dir):
+    cities = ["南宁", "柳州", "桂林"]
+    rows = [crawl(i, 5 * i, str(7000 + 37 * (i % 5)), cities[i * i % 7 % 3]) for i in range(30)]
+    rows = [(*r[:6], f"{i % 8}居", *r[7:11], ["学区", "地铁 学区", "江景", None][i % 4]) for i, r in enumerate(rows)]
+    seg = Segmenter(["学区", "地铁", "江景"])
+    as_rows = lambda df: {tuple(r) for r in df.select("report", "k1", "k2", "position", "total", "avg_price").collect()}
+    found = []
+    # Cut inside a day, then in one piece.
+    for name, cuts in (("parts", [0, 7, 8, 21, 30]), ("whole", [0, 30])):
+        folder = f"{scratch_dir}/{name}"
+        for nth, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            deliver(spark, folder, nth, rows[a:b], CRAWL_SCHEMA, lambda: report_updates.start_report_updates(
+                crawl_stream(spark, f"{folder}/in/*"), seg, f"{folder}/table", f"{folder}/checkpoint"))
+        found.append(sorted(map(tuple, report_updates.stored_changes(spark, f"{folder}/table").collect()), key=str))
+        assert as_rows(report_updates.stored_reports(spark, f"{folder}/table")) == as_rows(reports_long(all_reports(spark.createDataFrame(rows, CRAWL_SCHEMA), seg)))
+    assert found[0] == found[1]
+    state = {}
+    for day in sorted({c[0] for c in found[0]}):
+        for _, *key, change, total, price in (c for c in found[0] if c[0] == day):
+            assert (change == "added") == (tuple(key) not in state) and state.get(tuple(key)) != (total, price)
+            state[tuple(key)] = total, price
+            if change == "removed":
+                del state[tuple(key)]
+        past = spark.createDataFrame([r for r in rows if r[4].date() <= day], CRAWL_SCHEMA)
+        assert {(*k, *v) for k, v in state.items()} == as_rows(reports_long(all_reports(past, seg)))
+    assert "removed" in {c[5] for c in found[0]}
