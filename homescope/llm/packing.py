@@ -60,6 +60,12 @@ def _running(kind: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return number
 
 
+def _binary(ids: np.ndarray, count: np.ndarray) -> pa.Array:
+    """Consecutive runs of ids as little-endian unsigned 32-bit integers, which Spark moves as a whole."""
+    ends = pa.py_buffer(np.cumsum([0, *(4 * count)]).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(count), [None, ends, pa.py_buffer(ids.astype("<u4"))])
+
+
 def _tokenized(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -72,7 +78,7 @@ def _tokenized(path: str, end_id: int):
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(end - begin, part, dtype=np.int32)),
                     batch.column(0).slice(begin, end - begin),
-                    pa.ListArray.from_arrays(pa.array(np.cumsum([0, *total]).astype(np.int32)), pa.array(ids)),
+                    _binary(ids, total),
                     pa.array(total),
                     pa.array(windows + np.cumsum(full) - full),
                     pa.array(_running(unit, units)),
@@ -127,14 +133,11 @@ def _placed(units: Layout, tails: Layout, windows: int):
             doc, start, length, at = (np.concatenate(x) for x in (
                 (doc, doc[more]), (start, (start + fits)[more]), (fits, (length - fits)[more]), (at, (at + fits)[more])
             ))
-            lists = col["ids"]
-            first = lists.offsets.to_numpy()[:-1].astype(np.int64) - lists.offsets[0].as_py()
-            ids = lists.flatten().to_numpy()[ragged(first[doc] + start, length)].astype("<u4")
+            ids = np.frombuffer(b"".join(col["ids"].to_pylist()), dtype="<u4")
+            first = np.cumsum(total) - total
             yield pa.RecordBatch.from_arrays([
                 col["doc_id"].take(pa.array(doc)), pa.array(start), pa.array(length),
-                pa.Array.from_buffers(pa.binary(), len(doc), [
-                    None, pa.py_buffer(np.cumsum([0, *(4 * length)]).astype(np.int32)), pa.py_buffer(ids),
-                ]),
+                _binary(ids[ragged(first[doc] + start, length)], length),
                 pa.array(total[doc]), pa.array(at // WINDOW), pa.array(at % WINDOW),
             ], names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
@@ -152,7 +155,7 @@ def pack_documents(
     scratch = Scratch(docs.sparkSession, "packing")
     tokens = scratch.store(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         _tokenized(tokenizer, end_id),
-        "part int, doc_id long, ids array<int>, total long, window_no long, unit_no long, tail_no long",
+        "part int, doc_id long, ids binary, total long, window_no long, unit_no long, tail_no long",
     ))
     counts = scratch.store(_part_counts(tokens))
     sizes = np.zeros((3, UNIT), dtype=np.int64)
