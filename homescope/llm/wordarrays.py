@@ -48,6 +48,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 _LOW = _powers(_BYTE_BASE, _STEP)
+# Bytes that are hashed at a time, so that the numbers made from them stay in the processor's cache.
+_BLOCK = 1 << 17
 
 
 @dataclass
@@ -121,6 +123,12 @@ def hash_ranges(buf: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     """64-bit hashes of the bytes start[i] .. end[i] - 1, which must not be empty."""
     if not len(start):
         return np.empty(0, dtype=np.uint64)
+    total = np.cumsum(end - start)
+    cuts = np.unique(np.searchsorted(total, np.arange(_BLOCK, total[-1], _BLOCK)) + 1)
+    return np.concatenate([_hash_block(buf, a, b) for a, b in zip(np.split(start, cuts), np.split(end, cuts)) if len(a)])
+
+
+def _hash_block(buf: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     length = end - start
     offset = np.cumsum(length) - length
     where = np.repeat(start - offset, length) + np.arange(int(length.sum()))
