@@ -30,11 +30,14 @@ def start_report_refresh(
     agg = report_aggregates(drop_incomplete(stream), seg)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # The running state is spread over many partitions, the few report keys need only one. Without this,
+        # the task that writes a report would hold the sort buffers of every partition at once.
+        keys = batch.repartition(1).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store.write_all({REPORT_TABLES[rep]: df for rep, df in reports_from_aggregates(batch).items()})
+            keys.count()  # computed before the reports are written side by side
+            store.write_all({REPORT_TABLES[rep]: df for rep, df in reports_from_aggregates(keys).items()})
         finally:
-            batch.unpersist()
+            keys.unpersist()
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
