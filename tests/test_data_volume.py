@@ -36,3 +36,20 @@ def test_refresh_sorts_a_report_in_one_partition(spark, seg, scratch_dir):
     query.awaitTermination()
     assert query.exception() is None
     assert parts["city_counts"] == parts["direction_city_avg_price"] == 1
+
+
+def test_comparables_hand_on_fewer_prices_than_there_are_listings(spark, monkeypatch):
+    rows = [(year * 1000 + i, "南宁", "三居", year, 1000 + 61 * i + year % 7) for year in range(2000, 2010) for i in range(300)]
+    given = []
+
+    def counted(values, *args):
+        given.append(values.count())
+        return exact(values, *args)
+
+    exact = comparables.exact_medians
+    monkeypatch.setattr(comparables, "exact_medians", counted)
+    listings = spark.createDataFrame(rows, "listing_id long, city string, layout string, build_year int, unit_price int")
+    found = comparables.comparable_price_ratio(listings.withColumn("unit_price", listings.unit_price.cast("decimal(18,2)"))).collect()
+    near = {year: [r[4] for r in rows if abs(r[3] - year) <= 5] for year in range(2000, 2010)}
+    assert {(r.listing_id, r.comparables, r.median_price) for r in found} == {(r[0], len(near[r[3]]), median(near[r[3]])) for r in rows}
+    assert given[0] < len(rows)
