@@ -53,3 +53,16 @@ def test_comparables_hand_on_fewer_prices_than_there_are_listings(spark, monkeyp
     near = {year: [r[4] for r in rows if abs(r[3] - year) <= 5] for year in range(2000, 2010)}
     assert {(r.listing_id, r.comparables, r.median_price) for r in found} == {(r[0], len(near[r[3]]), median(near[r[3]])) for r in rows}
     assert given[0] < len(rows)
+
+
+def test_lifecycle_reads_each_crawl_once(spark):
+    day = dt.timedelta(days=1)
+    rows = [(1, "a", "8500", 0), (1, "b", "8500.0", 3), (1, "a", "9000", 1), (1, None, "面议", 2), (2, None, None, 5)]
+    crawls = spark.createDataFrame(
+        [(i, site, price, BASE_TIME + n * day) for i, site, price, n in rows], "listing_id long, site string, unit_price string, crawled_at timestamp"
+    )
+    lives = history.listing_lifecycle(crawls)
+    assert {(r.listing_id, (r.last_seen - r.first_seen).days, r.crawls, r.distinct_prices, r.sites) for r in lives.collect()} == {
+        (1, 3, 4, 2, 2), (2, 0, 1, 0, 0)
+    }
+    assert "Expand" not in optimized(lives)
