@@ -66,3 +66,8 @@ def test_lifecycle_reads_each_crawl_once(spark):
         (1, 3, 4, 2, 2), (2, 0, 1, 0, 0)
     }
     assert "Expand" not in optimized(lives)
+
+
+def test_key_of_the_newest_crawl_holds_each_column_once(spark):
+    crawls = small_crawls(spark)
+    assert len(crawls.select(recency_key().alias("k")).schema["k"].dataType) == len(crawls.columns) - 1
