@@ -71,3 +71,9 @@ def test_lifecycle_reads_each_crawl_once(spark):
 def test_key_of_the_newest_crawl_holds_each_column_once(spark):
     crawls = small_crawls(spark)
     assert len(crawls.select(recency_key().alias("k")).schema["k"].dataType) == len(crawls.columns) - 1
+
+
+def test_reposts_read_the_crawls_once(spark, seg, scratch_dir):
+    small_crawls(spark).write.parquet(f"{scratch_dir}/crawls")
+    reposts = dedup.cross_site_reposts(current_listings(spark.read.parquet(f"{scratch_dir}/crawls")), seg)
+    assert not [f for f in reposts.inputFiles() if f"{scratch_dir}/crawls" in f]
