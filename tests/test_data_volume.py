@@ -77,3 +77,11 @@ def test_reposts_read_the_crawls_once(spark, seg, scratch_dir):
     small_crawls(spark).write.parquet(f"{scratch_dir}/crawls")
     reposts = dedup.cross_site_reposts(current_listings(spark.read.parquet(f"{scratch_dir}/crawls")), seg)
     assert not [f for f in reposts.inputFiles() if f"{scratch_dir}/crawls" in f]
+
+
+def test_homes_are_grouped_once(spark):
+    crawls = small_crawls(spark)
+    homes = crawls.selectExpr("listing_id", "listing_id div 2 as home_id")
+    records = dedup.homes_from_listings(homes, current_listings(crawls), crawls)
+    assert {r.sites for r in records.collect()} == {1}
+    assert "count(distinct" not in records._jdf.queryExecution().analyzed().toString()
