@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from decimal import Decimal
 from statistics import median
 
 import pytest
 
 from homescope.operators.current import current_listings, recency_key
 from homescope.operators.tokens import Segmenter
-from homescope.plans import comparables, dedup, history
+from homescope.plans import comparables, dedup, history, similar
 from homescope.streaming.refresh import start_report_refresh
 from homescope.streaming.sources import crawl_stream
 from tests.fixtures import BASE_TIME, SMALL_WORDS, small_crawls
@@ -85,3 +87,24 @@ def test_homes_are_grouped_once(spark):
     records = dedup.homes_from_listings(homes, current_listings(crawls), crawls)
     assert {r.sites for r in records.collect()} == {1}
     assert "count(distinct" not in records._jdf.queryExecution().analyzed().toString()
+
+
+def test_similar_listings_sum_up_no_rest_of_a_price_for_each_listing(spark):
+    dice = random.Random(6)
+    prices = [Decimal(p) for p in ("400000", "400000.5", "410000", "390000", "1200000", "1", "9999999999999999.99")]
+    rows = [
+        (i, dice.choice("甲乙"), dice.choice(["三居", "二居", None]), dice.choices(prices, [60, 2, 20, 3, 4, 1, 1])[0], Decimal(dice.choice([7000, 7000, 7001, 7003, dice.randint(1, 9999)])))
+        for i in range(-150, 250)
+    ]
+    rows += [(1000, "丙", "三居", prices[0], prices[1]), (1001, "丁", "三居", prices[0], None), (1002, "丁", "三居", None, prices[0])]
+    listings = spark.createDataFrame(rows, "listing_id long, city string, layout string, total_price decimal(18,2), unit_price decimal(18,2)")
+    found = similar.similar_listings(listings)
+    want = set()
+    whole = [r for r in rows if None not in r]
+    for own in whole:
+        others = [r for r in whole if r[1:3] == own[1:3] and r[0] != own[0]]
+        others.sort(key=lambda r: (abs(r[3] - own[3]), abs(r[4] - own[4]), r[0]))
+        want |= {(own[0], k, r[0], r[3] - own[3]) for k, r in enumerate(others[:5], 1)}
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert "currentrow$(), unboundedfollowing$()" not in optimized(found)
