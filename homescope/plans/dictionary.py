@@ -47,22 +47,21 @@ def dictionary_coverage_by_city(current: DataFrame, seg: Segmenter) -> DataFrame
 def _sequences(titles: DataFrame, longest: int) -> DataFrame:
     """(word, left, right, n): sequences of up to ``longest`` Chinese characters with their neighbours, and how often they occur.
 
-    A neighbour that is no Chinese character is empty. Equal titles are cut once.
+    A neighbour that is no Chinese character is empty. Equal titles are cut once. At each
+    place the longest sequence is taken with both its neighbours; equal ones are counted
+    before shorter sequences are cut from them.
     """
     runs = F.explode(F.regexp_extract_all("title", F.lit(r"[\x{4E00}-\x{9FFF}]+"), F.lit(0))).alias("run")
     texts = titles.groupBy("title").agg(F.count(F.lit(1)).alias("n")).select("n", runs)
-
-    def sequence(size: int):
-        at = F.col("at")
-        part = F.struct(
-            F.col("run").substr(at, F.lit(size)).alias("word"), F.when(at > 1, F.col("run").substr(at - 1, F.lit(1))).otherwise("").alias("left"),
-            F.col("run").substr(at + size, F.lit(1)).alias("right"),
-        )
-        return F.when(at + size - 1 <= F.length("run"), part)
-
-    places = texts.select("n", "run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("at"))
-    parts = places.select("n", F.explode(F.array_compact(F.array(*[sequence(k) for k in range(1, longest + 1)]))).alias("s"))
-    return parts.groupBy("s.word", "s.left", "s.right").agg(F.sum("n").alias("n"))
+    # The space is the neighbour of the first character.
+    places = texts.select("n", F.concat(F.lit(" "), "run").alias("run")).select("n", "run", F.explode(F.sequence(F.lit(1), F.length("run") - 1)).alias("at"))
+    around = places.groupBy(F.col("run").substr(F.col("at"), F.lit(longest + 2)).alias("around")).agg(F.sum("n").alias("n"))
+    sizes = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("around") - 1))).alias("size")
+    parts = around.select("n", "around", sizes).select(
+        "n", F.col("around").substr(F.lit(2), F.col("size")).alias("word"), F.trim(F.col("around").substr(1, 1)).alias("left"),
+        F.col("around").substr(F.col("size") + 2, F.lit(1)).alias("right"),
+    )
+    return parts.groupBy("word", "left", "right").agg(F.sum("n").alias("n"))
 
 
 def new_title_words(
@@ -81,20 +80,22 @@ def new_title_words(
     known = words.select("word").distinct()
     chosen = counts.filter((F.length("word") > 1) & (F.col("n") >= occurrences)).join(known, "word", "left_anti")
 
-    def neighbours(side: str) -> DataFrame:
-        sums = found.groupBy("word", side).agg(F.sum("n").alias("n")).groupBy("word").agg(
-            F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("logs")
-        )
-        return sums.select("word", (F.log("all") - F.col("logs") / F.col("all")).alias(f"{side}_entropy"))
-
     cut = F.explode(F.sequence(F.lit(1), F.length("word") - 1))
     cuts = chosen.select("word", "n", cut.alias("at")).select(
         "word", "n", F.col("word").substr(F.lit(1), F.col("at")).alias("a"), F.col("word").substr(F.col("at") + 1, F.length("word")).alias("b")
     )
     parts = [counts.select(F.col("word").alias(side), F.col("n").alias(f"n_{side}")) for side in "ab"]
-    firm = cuts.join(parts[0], "a").join(parts[1], "b").groupBy("word").agg(
+    firm = scratch.store(cuts.join(parts[0], "a").join(parts[1], "b").groupBy("word").agg(
         F.max("n").alias("occurrences"), F.min(F.col("n") * total / (F.col("n_a") * F.col("n_b"))).alias("cohesion")
-    ).filter(F.col("cohesion") >= cohesion)
+    ).filter(F.col("cohesion") >= cohesion))
+    beside = found.join(firm.select("word"), "word")
+
+    def neighbours(side: str) -> DataFrame:
+        sums = beside.groupBy("word", side).agg(F.sum("n").alias("n")).groupBy("word").agg(
+            F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("logs")
+        )
+        return sums.select("word", (F.log("all") - F.col("logs") / F.col("all")).alias(f"{side}_entropy"))
+
     return firm.join(neighbours("left"), "word").join(neighbours("right"), "word").filter(
         (F.col("left_entropy") >= entropy) & (F.col("right_entropy") >= entropy)
     )

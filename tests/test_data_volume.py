@@ -11,7 +11,7 @@ import pytest
 
 from homescope.operators.current import current_listings, recency_key
 from homescope.operators.tokens import Segmenter
-from homescope.plans import comparables, dedup, history, similar
+from homescope.plans import comparables, dedup, dictionary, history, similar
 from homescope.streaming.refresh import start_report_refresh
 from homescope.streaming.sources import crawl_stream
 from tests.fixtures import BASE_TIME, SMALL_WORDS, small_crawls
@@ -108,3 +108,13 @@ def test_similar_listings_sum_up_no_rest_of_a_price_for_each_listing(spark):
     got = [tuple(r) for r in found.collect()]
     assert len(got) == len(want) and set(got) == want
     assert "currentrow$(), unboundedfollowing$()" not in optimized(found)
+
+
+def test_title_sequences_are_cut_from_counted_surroundings(spark):
+    titles = spark.createDataFrame([("地铁房a地铁房",), ("地铁房",), ("a",), (" 大 ",)], "title string")
+    found = dictionary._sequences(titles, 2)
+    assert {tuple(r) for r in found.collect()} == {
+        ("地", "", "铁", 3), ("铁", "地", "房", 3), ("房", "铁", "", 3), ("大", "", "", 1), ("地铁", "", "房", 3), ("铁房", "地", "", 3)
+    }
+    between = optimized(found).split("Generate explode(")[1]
+    assert "Aggregate" in between
